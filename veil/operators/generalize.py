@@ -67,10 +67,12 @@ def top_bottom_code(df: DataFrame, column: str, ratio: float, output: str | None
     values = df.select(col(column).cast("double").cast("bigint").alias(v))
     cut = exact_quantile_pair(values, v, ratio, 1 - ratio)
     x = F.col(v)
-    means = values.agg(
+    # The cut-offs are projected first, so the aggregate reads them as columns.
+    tails = values.select(x, F.when(x <= cut["lo"], x).alias("__low"), F.when(x >= cut["hi"], x).alias("__high"))
+    means = tails.agg(
         F.struct(
-            F.avg(F.when(x <= cut["lo"], x)).cast("bigint").alias("low"),
-            F.avg(F.when(x >= cut["hi"], x)).cast("bigint").alias("high"),
+            F.avg("__low").cast("bigint").alias("low"),
+            F.avg("__high").cast("bigint").alias("high"),
         )
     ).scalar()
     c = col(column).cast("double").cast("bigint")
