@@ -148,11 +148,14 @@ def bucketize_distinct(df: DataFrame, column: str, buckets: int = 10, output: st
     if not is_numeric_type(df, column):
         raise ValueError(f"column {column!r} is not numeric")
     cuts, _ = bucket_cuts(df, column, buckets)
+    (cc,) = fresh_names(df, ["cuts"])
     c = col(column)
-    b = F.when(c.isNotNull(), F.size(F.filter(cuts, lambda x: x <= c)))
+    # The cut array is projected first: a subquery cannot sit inside a lambda.
+    with_cuts = df.withColumn(cc, cuts)
+    b = F.when(c.isNotNull(), F.size(F.filter(F.col(cc), lambda x: x <= c))).cast("int")
     if output in df.columns:
-        return df.select(*[b.alias(x) if x == output else col(x) for x in df.columns])
-    return df.select(*[col(x) for x in df.columns], b.cast("int").alias(output))
+        return with_cuts.select(*[b.alias(x) if x == output else col(x) for x in df.columns])
+    return with_cuts.select(*[col(x) for x in df.columns], b.alias(output))
 
 
 def tn_classes(
@@ -168,8 +171,9 @@ def tn_classes(
     b, cb, nc, qb, cum, j = fresh_names(list(rows.columns) + list(keys), ["b", "cb", "nc", "qb", "cum", "j"])
     cuts, m = bucket_cuts(rows, sensitive, buckets)
     s = col(sensitive)
-    binned = rows.select(*[col(q).alias(k) for q, k in zip(qi, keys)],
-                         F.when(s.isNotNull(), F.size(F.filter(cuts, lambda x: x <= s))).alias(b))
+    with_cuts = rows.select(*[col(q).alias(k) for q, k in zip(qi, keys)], s.alias(cum), cuts.alias(j))
+    binned = with_cuts.select(*[F.col(k) for k in keys],
+                              F.when(F.col(cum).isNotNull(), F.size(F.filter(F.col(j), lambda x: x <= F.col(cum)))).alias(b))
     present = binned.where(F.col(b).isNotNull())
     total = present.agg(F.count(F.lit(1))).scalar().cast(_DEC)
     per_bucket = present.groupBy(*[F.col(k) for k in keys], F.col(b)).agg(F.count(F.lit(1)).alias(cb))
