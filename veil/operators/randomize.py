@@ -23,7 +23,7 @@ from veil.functions.columns import (
     replace_column,
     require_columns,
 )
-from veil.operators.ranking import with_position
+from veil.operators.ranking import with_hash_position
 
 
 def perturb_constant(df: DataFrame, column: str, operation: str, value, output: str | None = None) -> DataFrame:
@@ -50,8 +50,10 @@ def permute_column(
 
     Rows are numbered in the order of one seeded hash of their key and values in
     the order of another; row number i receives value number i. Both numberings
-    are distributed (see :mod:`veil.operators.ranking`), and the final equi-join
-    on (group, number) spreads evenly because the numbers are unique. Row count,
+    are distributed over hash buckets (see :mod:`veil.operators.ranking`), and
+    the final equi-join on (group, number) spreads evenly because the numbers
+    are unique. The key should be unique: identical keys tie, and tied rows
+    share one bucket. Row count,
     type and the multiset of values, NULLs included, are kept per group. Output
     row order is not promised.
     """
@@ -62,11 +64,12 @@ def permute_column(
         raise ValueError("the shuffled column cannot be part of the key or group")
     hr, hv, pos, val, pos2 = fresh_names(df, ["hr", "hv", "pos", "val", "pos2"])
     gk = fresh_names(list(df.columns) + [hr, hv, pos, val, pos2], [f"g{i}" for i in range(len(group))])
+    kk = fresh_names(list(df.columns) + [hr, hv, pos, val, pos2] + gk, [f"k{i}" for i in range(len(key))])
     rows = df.withColumn(hr, _draw(seed, "row", column, key))
-    rows = with_position(rows, [F.col(hr).asc(), *[col(k).asc() for k in key]], within=group, output=pos)
+    rows = with_hash_position(rows, hr, key, within=group, output=pos)
     values = df.select(*[col(g).alias(k) for g, k in zip(group, gk)], col(column).alias(val),
-                       _draw(seed, "value", column, key).alias(hv), *[col(k) for k in key])
-    values = with_position(values, [F.col(hv).asc(), *[col(k).asc() for k in key]], within=gk, output=pos2)
+                       _draw(seed, "value", column, key).alias(hv), *[col(k).alias(a) for k, a in zip(key, kk)])
+    values = with_hash_position(values, hv, kk, within=gk, output=pos2)
     values = values.select(*[F.col(k) for k in gk], F.col(val), F.col(pos2))
     cond = (F.col(pos) == F.col(pos2)) & null_safe_on(group, gk)
     joined = rows.join(values, cond, "inner")

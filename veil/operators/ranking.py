@@ -1,10 +1,19 @@
 """Distributed positions and running totals.
 
 A window without a partition key, or one partitioned by a hot group, sends all
-of its rows to one task. These helpers number rows in a given order with a
-range-partitioned sort instead: each partition numbers its own rows, a small
-table of per-partition counts gives every chunk its offset, and a join adds the
-offset back. No task ever holds more than one partition's share of a group.
+of its rows to one task. These helpers number rows without that funnel:
+
+* ``with_hash_position`` orders rows by a seeded hash. Rows fall into buckets
+  by the hash itself, so bucketing needs no sampling and is the same in every
+  branch of a plan and on every retry. Each bucket is numbered by a window and
+  a small table of bucket counts gives every bucket its offset.
+* ``with_position`` and ``with_running_total`` follow arbitrary sort keys. They
+  range-partition the rows, number each partition, and add offsets from a
+  table of per-partition counts. The sorted table is written once as a
+  reliable checkpoint, so the rows and the counts come from identical data
+  even when the input order is not repeatable or an executor is lost.
+
+No task ever holds more than one bucket's or one partition's share of a group.
 """
 
 from __future__ import annotations
@@ -15,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from veil.functions.columns import as_list, col, fresh_names, null_safe_on
+from veil.sources.checkpoints import materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -25,14 +35,60 @@ def _partitions(df: DataFrame) -> int:
     return max(n, 1)
 
 
+def _offsets(counts: DataFrame, within_keys: list[str], part: str, cnt: str, off: str) -> DataFrame:
+    """Rows before each chunk of a group: a running sum over at most one row per chunk."""
+    spec = Window.partitionBy(*[F.col(k) for k in within_keys]) if within_keys else Window
+    w = spec.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn(off, F.coalesce(F.sum(cnt).over(w), F.lit(0)))
+
+
+def _attach(rows: DataFrame, chunks: DataFrame, within: list[str], keys: list[str], part: str, part2: str) -> DataFrame:
+    cond = F.col(part) == F.col(part2)
+    if within:
+        return rows.join(chunks, cond & null_safe_on(within, keys), "inner")
+    # At most one row per bucket or partition: a size bound known before running.
+    return rows.join(F.broadcast(chunks), cond, "inner")
+
+
+def with_hash_position(
+    df: DataFrame,
+    hash_column: str,
+    tie_break: Sequence[str],
+    within: str | Sequence[str] = (),
+    output: str = "pos",
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``output``: 1-based positions in a seeded-hash order, per ``within`` group.
+
+    The order is (bucket, hash, tie_break...), with bucket = hash mod ``buckets``:
+    a fixed total order that only depends on row values. Rows identical in hash
+    and tie-break columns get consecutive positions in either order.
+    """
+    within = as_list(within)
+    n = buckets or _partitions(df)
+    b, b2, rn, cnt, off = fresh_names(df, ["bucket", "bucket2", "rn", "cnt", "off"])
+    keys = fresh_names(list(df.columns) + [b, b2, rn, cnt, off], [f"g{i}" for i in range(len(within))])
+    tagged = df.withColumn(b, F.pmod(F.col(hash_column), F.lit(n)).cast("int"))
+    w = Window.partitionBy(*[col(c) for c in within], F.col(b)).orderBy(
+        F.col(hash_column), *[col(c) for c in tie_break]
+    )
+    numbered = tagged.withColumn(rn, F.row_number().over(w))
+    counts = tagged.groupBy(F.col(b).alias(b2), *[col(c).alias(k) for c, k in zip(within, keys)]).agg(
+        F.count(F.lit(1)).alias(cnt)
+    )
+    chunks = _offsets(counts, keys, b2, cnt, off)
+    joined = _attach(numbered, chunks, within, keys, b, b2)
+    position = (F.col(rn) + F.col(off)).cast("bigint")
+    return joined.select(*[col(c) for c in df.columns], position.alias(output))
+
+
 def _sorted_with_ids(df: DataFrame, order: Sequence[Column], within: list[str], pid: str, mid: str, partitions: int | None):
     n = partitions or _partitions(df)
-    # An explicit partition count keeps adaptive execution from merging
-    # partitions, so both consumers of this plan see the same partitions.
     ordered = df.repartitionByRange(n, *[col(c) for c in within], *order).sortWithinPartitions(
         *[col(c) for c in within], *order
     )
-    return ordered.withColumn(pid, F.spark_partition_id()).withColumn(mid, F.monotonically_increasing_id())
+    tagged = ordered.withColumn(pid, F.spark_partition_id()).withColumn(mid, F.monotonically_increasing_id())
+    return materialize(tagged)
 
 
 def with_position(
@@ -46,7 +102,8 @@ def with_position(
 
     ``order`` is a list of sort expressions (``F.col('x').desc()`` etc.). Rows that
     tie on every sort key get consecutive positions in an unspecified order. NULL
-    group values form their own group.
+    group values form their own group. The sorted rows are checkpointed once
+    (see the module notes), which runs a job when the plan is built.
     """
     within = as_list(within)
     pid, mid, pid2, m0, cnt, off = fresh_names(df, ["pid", "mid", "pid2", "m0", "cnt", "off"])
@@ -56,15 +113,8 @@ def with_position(
     chunks = tagged.groupBy(F.col(pid).alias(pid2), *[col(c).alias(k) for c, k in zip(within, keys)]).agg(
         F.min(mid).alias(m0), F.count(F.lit(1)).alias(cnt)
     )
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(pid2).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn(off, F.coalesce(F.sum(cnt).over(w), F.lit(0)))
-    cond = F.col(pid) == F.col(pid2)
-    if within:
-        cond = cond & null_safe_on(within, keys)
-    else:
-        # At most one row per partition: a size bound known before running.
-        chunks = F.broadcast(chunks)
-    joined = tagged.join(chunks, cond, "inner")
+    chunks = _offsets(chunks, keys, pid2, cnt, off)
+    joined = _attach(tagged, chunks, within, keys, pid, pid2)
     position = (F.col(mid) - F.col(m0) + F.col(off) + 1).cast("bigint")
     return joined.select(*[col(c) for c in df.columns], position.alias(output))
 
@@ -87,8 +137,6 @@ def with_running_total(
     local_w = Window.partitionBy(pid).orderBy(mid).rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumn(loc, F.sum(col(weight)).over(local_w))
     totals = tagged.groupBy(F.col(pid).alias(pid2)).agg(F.sum(col(weight)).alias(tot))
-    tw = Window.orderBy(pid2).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition, so this window and the broadcast are bounded.
-    totals = totals.withColumn(off, F.coalesce(F.sum(tot).over(tw), F.lit(0)))
-    joined = local.join(F.broadcast(totals), F.col(pid) == F.col(pid2), "inner")
+    totals = _offsets(totals, [], pid2, tot, off)
+    joined = _attach(local, totals, [], [], pid, pid2)
     return joined.select(*[col(c) for c in df.columns], (F.col(loc) + F.col(off)).alias(output))

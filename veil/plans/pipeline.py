@@ -10,34 +10,13 @@ lineage with a reliable checkpoint in the folder named by the session's
 
 from __future__ import annotations
 
-import os
-import tempfile
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-Step = Callable[[DataFrame], DataFrame]
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names, set to a private folder only when unset.
+from veil.sources.checkpoints import materialize
 
-    Clusters set ``spark.checkpoint.dir`` to storage every executor can reach;
-    the fallback is for single-machine runs such as tests.
-    """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="veil-checkpoint-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A path for intermediate output under the checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), name)
+Step = Callable[[DataFrame], DataFrame]
 
 
 def release_pipeline(df: DataFrame, steps: Sequence[Step], checkpoint_every: int | None = None) -> DataFrame:
@@ -48,6 +27,5 @@ def release_pipeline(df: DataFrame, steps: Sequence[Step], checkpoint_every: int
     for i, step in enumerate(steps, start=1):
         out = out.transform(step)
         if checkpoint_every and i % checkpoint_every == 0 and i < len(steps):
-            checkpoint_dir(out.sparkSession)
-            out = out.checkpoint(eager=True)
+            out = materialize(out)
     return out
