@@ -135,26 +135,26 @@ _VALUES_PER_DIGEST = 16
 
 
 def _round_values(material: Column, length: Column, radix: int) -> Column:
-    """``length`` pseudo-random values in [0, radix) derived from ``material``."""
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.ceil(length / _VALUES_PER_DIGEST).cast("int") - 1, F.lit(0))),
+    """``length`` pseudo-random values in [0, radix) derived from ``material``.
+
+    Each digest is computed once and bound to a lambda variable, then cut into
+    sixteen 16-bit values.
+    """
+    blocks = F.greatest(F.ceil(length / _VALUES_PER_DIGEST).cast("int"), F.lit(1))
+    digests = F.transform(
+        F.sequence(F.lit(0), blocks - 1),
         lambda b: F.sha2(F.concat_ws("\u001f", material, b.cast("string")), 256),
     )
-    return F.transform(
-        F.array_repeat(F.lit(0), length),
-        lambda _, j: F.pmod(
-            F.conv(
-                F.substr(
-                    F.element_at(blocks, (F.floor(j / _VALUES_PER_DIGEST) + 1).cast("int")),
-                    (F.pmod(j, F.lit(_VALUES_PER_DIGEST)) * 4 + 1).cast("int"),
-                    F.lit(4),
-                ),
-                16,
-                10,
-            ).cast("int"),
-            F.lit(radix),
-        ),
+    values = F.flatten(
+        F.transform(
+            digests,
+            lambda h: F.transform(
+                F.sequence(F.lit(0), F.lit(_VALUES_PER_DIGEST - 1)),
+                lambda k: F.pmod(F.conv(F.substr(h, (k * 4 + 1).cast("int"), F.lit(4)), 16, 10).cast("int"), F.lit(radix)),
+            ),
+        )
     )
+    return F.slice(values, 1, length)
 
 
 def _feistel(digits: Column, key: Column, tweak: Column, radix: int, decrypt: bool) -> Column:
@@ -164,6 +164,8 @@ def _feistel(digits: Column, key: Column, tweak: Column, radix: int, decrypt: bo
     by position and modulo the radix, values derived from the key, tweak, length,
     round number, position and the other half: even rounds change A from B, odd
     rounds change B from A. Decryption runs the rounds backwards, subtracting.
+    The halves travel through ``aggregate`` as one struct, so the expression
+    does not grow with the number of rounds.
     """
     n = F.size(digits)
     u = F.floor(n / 2).cast("int")
@@ -179,47 +181,50 @@ def _feistel(digits: Column, key: Column, tweak: Column, radix: int, decrypt: bo
             F.array_join(F.transform(other, lambda x: x.cast("string")), ","),
         )
 
+    def shifted(target: Column, other: Column, r: Column, side: str) -> Column:
+        f = _round_values(material(r, side, other), F.size(target), radix)
+        return F.zip_with(target, f, lambda x, y: F.pmod(x + F.lit(sign) * y, F.lit(radix)))
+
     def step(state: Column, r: Column) -> Column:
         a, b = state["a"], state["b"]
-        even = F.pmod(r, F.lit(2)) == 0
-        fa = _round_values(material(r, "a", b), F.size(a), radix)
-        fb = _round_values(material(r, "b", a), F.size(b), radix)
-        new_a = F.zip_with(a, fa, lambda x, y: F.pmod(x + F.lit(sign) * y, F.lit(radix)))
-        new_b = F.zip_with(b, fb, lambda x, y: F.pmod(x + F.lit(sign) * y, F.lit(radix)))
-        return F.struct(
-            F.when(even, new_a).otherwise(a).alias("a"),
-            F.when(even, b).otherwise(new_b).alias("b"),
-        )
+        # Only the branch taken is evaluated.
+        return F.when(
+            F.pmod(r, F.lit(2)) == 0, F.struct(shifted(a, b, r, "a").alias("a"), b.alias("b"))
+        ).otherwise(F.struct(a.alias("a"), shifted(b, a, r, "b").alias("b")))
 
     init = F.struct(a0.alias("a"), b0.alias("b"))
-    final = F.aggregate(order, init, step)
-    return F.concat(final["a"], final["b"])
+    return F.aggregate(order, init, step, lambda s: F.concat(s["a"], s["b"]))
 
 
-def format_preserving(value: Column, key, alphabet: str = "digits", tweak="", decrypt: bool = False) -> Column:
-    """Reversible keyed encryption that keeps length and alphabet membership.
-
-    Characters of the chosen alphabet are enciphered together with ten Feistel
-    rounds keyed by SHA-256 (in the style of Bellare et al., 2009); every other
-    code point stays in place. This is not NIST FF1, and short values can be
-    enumerated by anyone who can query the cipher.
-    """
+def _alphabet(alphabet: str) -> str:
     if alphabet not in FPE_ALPHABETS:
         raise ValueError(f"alphabet must be one of {sorted(FPE_ALPHABETS)}, got {alphabet!r}")
-    symbols = FPE_ALPHABETS[alphabet]
-    radix = len(symbols)
-    sym = F.lit(symbols)
-    chars = code_points(value)
-    tagged = F.transform(
-        chars,
+    return FPE_ALPHABETS[alphabet]
+
+
+def fpe_tag(value: Column, alphabet: str) -> Column:
+    """Each code point as (position, alphabet index or -1, character)."""
+    sym = F.lit(_alphabet(alphabet))
+    return F.transform(
+        code_points(value),
         lambda ch, i: F.struct(i.alias("pos"), (F.instr(sym, ch) - 1).alias("d"), ch.alias("ch")),
     )
+
+
+def fpe_rounds(tagged: Column, key, alphabet: str, tweak="", decrypt: bool = False) -> Column:
+    """The enciphered (or deciphered) alphabet indices of the tagged value's members."""
+    radix = len(_alphabet(alphabet))
+    digits = F.transform(F.filter(tagged, lambda t: t["d"] >= 0), lambda t: t["d"])
+    return _feistel(digits, as_column(key).cast("string"), as_column(tweak).cast("string"), radix, decrypt)
+
+
+def fpe_assemble(value: Column, tagged: Column, digits: Column, alphabet: str) -> Column:
+    """Put the new alphabet characters back in place; other code points stay where they were."""
+    sym = F.lit(_alphabet(alphabet))
     members = F.filter(tagged, lambda t: t["d"] >= 0)
     others = F.filter(tagged, lambda t: t["d"] < 0)
-    digits = F.transform(members, lambda t: t["d"])
-    out = _feistel(digits, as_column(key).cast("string"), as_column(tweak).cast("string"), radix, decrypt)
     placed = F.zip_with(
-        members, out,
+        members, digits,
         lambda t, d: F.struct(t["pos"].alias("pos"), F.substr(sym, (d + 1).cast("int"), F.lit(1)).alias("ch")),
     )
     kept = F.transform(others, lambda t: F.struct(t["pos"].alias("pos"), t["ch"].alias("ch")))
@@ -228,6 +233,19 @@ def format_preserving(value: Column, key, alphabet: str = "digits", tweak="", de
     return F.when(value.isNull(), F.lit(None).cast("string")).otherwise(result)
 
 
+def format_preserving(value: Column, key, alphabet: str = "digits", tweak="", decrypt: bool = False) -> Column:
+    """Reversible keyed encryption that keeps length and alphabet membership.
+
+    Characters of the chosen alphabet are enciphered together with ten Feistel
+    rounds keyed by SHA-256 (in the style of Bellare et al., 2009); every other
+    code point stays in place. This is not NIST FF1, and short values can be
+    enumerated by anyone who can query the cipher. As one expression the
+    tagging is repeated; the operators project the stages separately.
+    """
+    tagged = fpe_tag(value, alphabet)
+    return fpe_assemble(value, tagged, fpe_rounds(tagged, key, alphabet, tweak, decrypt), alphabet)
+
+
 __all__ = [
     "SHA2_BITS", "FPE_ALPHABETS", "digest", "salted_text", "aes_encrypt_text",
     "aes_decrypt_text", "format_preserving", "encode_binary", "code_points",

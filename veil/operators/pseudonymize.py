@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veil.functions import crypto
-from veil.functions.columns import col, replace_column, require_columns
+from veil.functions.columns import col, fresh_names, replace_column, require_columns
 
 
 def hash_column(
@@ -84,19 +84,28 @@ def decrypt_column(
     return replace_column(df, column, crypto.aes_decrypt_text(col(column), passphrase, encoding, iv), output)
 
 
+def _fpe(df: DataFrame, column: str, key, alphabet: str, tweak, output: str | None, decrypt: bool) -> DataFrame:
+    """Tag, encipher and reassemble in three projections, so each stage runs once per row."""
+    require_columns(df, column)
+    tag, digits = fresh_names(df, ["fpe_tag", "fpe_digits"])
+    staged = df.withColumn(tag, crypto.fpe_tag(col(column), alphabet))
+    staged = staged.withColumn(digits, crypto.fpe_rounds(F.col(tag), key, alphabet, tweak, decrypt))
+    result = crypto.fpe_assemble(col(column), F.col(tag), F.col(digits), alphabet)
+    return replace_column(staged, column, result, output).drop(tag, digits)
+
+
 def fpe_encrypt(
     df: DataFrame, column: str, key, alphabet: str = "digits", tweak="", output: str | None = None
 ) -> DataFrame:
-    """Format-preserving encryption: same length, alphabet characters stay in the alphabet."""
-    require_columns(df, column)
-    return replace_column(df, column, crypto.format_preserving(col(column), key, alphabet, tweak), output)
+    """Format-preserving encryption: same length, alphabet characters stay in the alphabet.
+
+    See :func:`veil.functions.crypto.format_preserving` for the construction.
+    """
+    return _fpe(df, column, key, alphabet, tweak, output, decrypt=False)
 
 
 def fpe_decrypt(
     df: DataFrame, column: str, key, alphabet: str = "digits", tweak="", output: str | None = None
 ) -> DataFrame:
     """Inverse of :func:`fpe_encrypt` under the same key, alphabet and tweak."""
-    require_columns(df, column)
-    return replace_column(
-        df, column, crypto.format_preserving(col(column), key, alphabet, tweak, decrypt=True), output
-    )
+    return _fpe(df, column, key, alphabet, tweak, output, decrypt=True)

@@ -11,10 +11,40 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+# The column types the extracts use, by their SQL names.
+_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "DOUBLE": DoubleType(),
+    "STRING": StringType(),
+    "DATE": DateType(),
+    "TIMESTAMP_NTZ": TimestampNTZType(),
+}
+
+
+def schema_of(columns: str) -> StructType:
+    """A nullable schema from ``"name TYPE, name TYPE, ..."`` using the types above."""
+    fields = []
+    for item in columns.split(","):
+        name, type_name = item.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
+
 
 # Hospital diagnosis lines: one diagnosis of one visit.
-DIAGNOSES = StructType.fromDDL(
+DIAGNOSES = schema_of(
     "dx_id BIGINT, mdrp_no INT, ptnt_scin_sno INT, ptno STRING, mcdp_cd INT, mcdp_abrv STRING, "
     "mcdp_nm STRING, scin_cd STRING, scin_cd_vrsn_no STRING, scin_nm STRING, scin_korn_nm2 STRING, "
     "codv_cd INT, codv_nm STRING, chdr_id INT, chdr_nm STRING, main_scin_yn STRING, ptad_ipdv_cd STRING, "
@@ -23,7 +53,7 @@ DIAGNOSES = StructType.fromDDL(
 )
 
 # Hospital patient register: one row per patient.
-PATIENTS = StructType.fromDDL(
+PATIENTS = schema_of(
     "ptno STRING, btdt DATE, gend_cd STRING, ntnl_cd STRING, ntnl_nm STRING, zpcd INT, sido_nm STRING, "
     "sggu_nm STRING, bsis_adrs_nm STRING, ovrs_rsdt_yn STRING, deth_yn STRING, deth_ymd STRING, "
     "ptnt_infw_path_cd STRING, ptnt_infw_path_nm STRING, extc_dt TIMESTAMP_NTZ, ldng_ymd DATE, "
@@ -32,25 +62,25 @@ PATIENTS = StructType.fromDDL(
 )
 
 # Loyalty-program member list.
-MEMBERS = StructType.fromDDL(
+MEMBERS = schema_of(
     "member_no BIGINT, national_id STRING, name STRING, sex STRING, age INT, nationality STRING, "
     "birthday STRING, phone STRING, address STRING, email STRING, points STRING"
 )
 
 # Telecom subscriber list.
-SUBSCRIBERS = StructType.fromDDL(
+SUBSCRIBERS = schema_of(
     "sub_id BIGINT, age INT, sex STRING, phone STRING, address STRING, company STRING, carrier STRING, "
     "bill STRING, membership STRING, period INT, combined STRING, height DOUBLE, weight DOUBLE"
 )
 
 # Company register.
-COMPANIES = StructType.fromDDL(
+COMPANIES = schema_of(
     "ccode STRING, no_biz BIGINT, nm_krcom STRING, yn_private INT, da_accbegin DATE, nm_ceo STRING, "
     "add_com STRING, da_build INT, da_year INT, da_mon INT, da_stamp TIMESTAMP_NTZ"
 )
 
 # Department code list.
-DEPARTMENTS = StructType.fromDDL("mcdp_cd INT, mcdp_abrv STRING, mcdp_nm STRING, ward_nm STRING")
+DEPARTMENTS = schema_of("mcdp_cd INT, mcdp_abrv STRING, mcdp_nm STRING, ward_nm STRING")
 
 SCHEMAS = {
     "diagnoses": DIAGNOSES,
