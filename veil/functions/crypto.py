@@ -130,30 +130,48 @@ FPE_ALPHABETS = {
 }
 
 FPE_ROUNDS = 10
-# Each SHA-256 digest yields 16 round values of 16 bits (4 hex digits each).
-_VALUES_PER_DIGEST = 16
+# A SHA-256 digest (64 hex digits) is read as four 52-bit integers (13 hex
+# digits each); each integer yields as many base-radix digits as fit in 52 bits.
+_BLOCK_HEX = 13
+_BLOCKS_PER_DIGEST = 4
+
+
+def _digits_per_block(radix: int) -> int:
+    k = 0
+    while radix ** (k + 1) <= 2 ** 52:
+        k += 1
+    return k
 
 
 def _round_values(material: Column, length: Column, radix: int) -> Column:
     """``length`` pseudo-random values in [0, radix) derived from ``material``.
 
-    Each digest is computed once and bound to a lambda variable, then cut into
-    sixteen 16-bit values.
+    Each digest is computed once, split into 52-bit integers, and each integer
+    is cut into base-radix digits with integer arithmetic.
     """
-    blocks = F.greatest(F.ceil(length / _VALUES_PER_DIGEST).cast("int"), F.lit(1))
+    k = _digits_per_block(radix)
+    per_digest = k * _BLOCKS_PER_DIGEST
+    powers = F.array(*[F.lit(radix ** w) for w in range(k)])
+    count = F.greatest(F.ceil(length / per_digest).cast("int"), F.lit(1))
     digests = F.transform(
-        F.sequence(F.lit(0), blocks - 1),
+        F.sequence(F.lit(0), count - 1),
         lambda b: F.sha2(F.concat_ws("\u001f", material, b.cast("string")), 256),
     )
-    values = F.flatten(
+    blocks = F.flatten(
         F.transform(
             digests,
             lambda h: F.transform(
-                F.sequence(F.lit(0), F.lit(_VALUES_PER_DIGEST - 1)),
-                lambda k: F.pmod(F.conv(F.substr(h, (k * 4 + 1).cast("int"), F.lit(4)), 16, 10).cast("int"), F.lit(radix)),
+                F.sequence(F.lit(0), F.lit(_BLOCKS_PER_DIGEST - 1)),
+                lambda q: F.conv(F.substr(h, (q * _BLOCK_HEX + 1).cast("int"), F.lit(_BLOCK_HEX)), 16, 10).cast("bigint"),
             ),
         )
     )
+    values = F.flatten(
+        F.transform(
+            blocks,
+            lambda x: F.transform(powers, lambda p: F.pmod(F.floor(x / p), F.lit(radix)).cast("int")),
+        )
+    )
     return F.slice(values, 1, length)
 
 
@@ -214,7 +232,17 @@ def fpe_tag(value: Column, alphabet: str) -> Column:
 def fpe_rounds(tagged: Column, key, alphabet: str, tweak="", decrypt: bool = False) -> Column:
     """The enciphered (or deciphered) alphabet indices of the tagged value's members."""
     radix = len(_alphabet(alphabet))
-    digits = F.transform(F.filter(tagged, lambda t: t["d"] >= 0), lambda t: t["d"])
+    return _feistel(fpe_digits(tagged), as_column(key).cast("string"), as_column(tweak).cast("string"), radix, decrypt)
+
+
+def fpe_digits(tagged: Column) -> Column:
+    """The alphabet indices of the tagged value's member characters, in order."""
+    return F.transform(F.filter(tagged, lambda t: t["d"] >= 0), lambda t: t["d"])
+
+
+def fpe_cipher(digits: Column, key, alphabet: str, tweak="", decrypt: bool = False) -> Column:
+    """Encipher (or decipher) an array of alphabet indices."""
+    radix = len(_alphabet(alphabet))
     return _feistel(digits, as_column(key).cast("string"), as_column(tweak).cast("string"), radix, decrypt)
 
 

@@ -87,11 +87,12 @@ def decrypt_column(
 def _fpe(df: DataFrame, column: str, key, alphabet: str, tweak, output: str | None, decrypt: bool) -> DataFrame:
     """Tag, encipher and reassemble in three projections, so each stage runs once per row."""
     require_columns(df, column)
-    tag, digits = fresh_names(df, ["fpe_tag", "fpe_digits"])
+    tag, plain, digits = fresh_names(df, ["fpe_tag", "fpe_plain", "fpe_digits"])
     staged = df.withColumn(tag, crypto.fpe_tag(col(column), alphabet))
-    staged = staged.withColumn(digits, crypto.fpe_rounds(F.col(tag), key, alphabet, tweak, decrypt))
+    staged = staged.withColumn(plain, crypto.fpe_digits(F.col(tag)))
+    staged = staged.withColumn(digits, crypto.fpe_cipher(F.col(plain), key, alphabet, tweak, decrypt))
     result = crypto.fpe_assemble(col(column), F.col(tag), F.col(digits), alphabet)
-    return replace_column(staged, column, result, output).drop(tag, digits)
+    return replace_column(staged, column, result, output).drop(tag, plain, digits)
 
 
 def fpe_encrypt(
