@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from veil.functions.columns import as_list, col, fresh_names, is_numeric_type, null_safe_on, require_columns
 from veil.operators.ranking import with_position
+from veil.sources.checkpoints import materialize
 
 SCOPES = ("joint", "per_column")
 DISTANCES = ("variational", "max_present")
@@ -59,12 +60,19 @@ def _t_one(rows: DataFrame, qi, keys, s: str, distance: str) -> DataFrame:
     without rounding.
     """
     (sv, cs, cv, tv, diff) = fresh_names(list(rows.columns) + list(keys), ["sv", "cs", "cv", "tv", "diff"])
-    total = rows.agg(F.count(F.lit(1))).scalar().cast(_DEC)
-    gkeys = [col(q).alias(k) for q, k in zip(qi, keys)]
-    sizes = rows.groupBy(*gkeys).agg(F.count(F.lit(1)).alias(cs))
-    present = rows.where(col(s).isNotNull())
-    per_value = present.groupBy(*gkeys, col(s).alias(sv)).agg(F.count(F.lit(1)).alias(cv))
-    table_value = present.groupBy(col(s).alias(sv)).agg(F.count(F.lit(1)).alias(tv))
+    # One aggregate over the rows: counts per (class, value), NULL values included.
+    # Class sizes, value totals and the table size all derive from this table.
+    # The table has one row per present (class, value) pair, far fewer than the
+    # rows; it is written once so the four tables below do not each rescan the input.
+    counts = materialize(
+        rows.groupBy(*[col(q).alias(k) for q, k in zip(qi, keys)], col(s).alias(sv)).agg(
+            F.count(F.lit(1)).alias(cv)
+        )
+    )
+    total = counts.agg(F.sum(cv)).scalar().cast(_DEC)
+    sizes = counts.groupBy(*[F.col(k) for k in keys]).agg(F.sum(cv).alias(cs))
+    per_value = counts.where(F.col(sv).isNotNull())
+    table_value = per_value.groupBy(F.col(sv)).agg(F.sum(cv).alias(tv))
     ck = fresh_names(list(keys) + [sv, cs, cv, tv, diff], [f"c{i}" for i in range(len(keys))])
     sizes_r = sizes.select(*[F.col(k).alias(c) for k, c in zip(keys, ck)], F.col(cs))
     detail = per_value.join(sizes_r, null_safe_on(keys, ck), "inner").join(table_value, sv, "inner")

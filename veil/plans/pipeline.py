@@ -19,13 +19,24 @@ from veil.sources.checkpoints import materialize
 Step = Callable[[DataFrame], DataFrame]
 
 
-def release_pipeline(df: DataFrame, steps: Sequence[Step], checkpoint_every: int | None = None) -> DataFrame:
-    """Apply ``steps`` in order; optionally cut lineage every ``checkpoint_every`` steps."""
+def release_pipeline(
+    df: DataFrame,
+    steps: Sequence[Step],
+    checkpoint_every: int | None = None,
+    checkpoint_after: Sequence[int] = (),
+) -> DataFrame:
+    """Apply ``steps`` in order, cutting lineage every ``checkpoint_every`` steps
+    and after each (1-based) step number in ``checkpoint_after``.
+
+    Cut before a step that reads its input several times (a seeded shuffle
+    reads it four times), so the earlier steps run once.
+    """
     if checkpoint_every is not None and checkpoint_every < 1:
         raise ValueError("checkpoint_every must be positive")
     out = df
     for i, step in enumerate(steps, start=1):
         out = out.transform(step)
-        if checkpoint_every and i % checkpoint_every == 0 and i < len(steps):
+        due = (checkpoint_every and i % checkpoint_every == 0) or i in checkpoint_after
+        if due and i < len(steps):
             out = materialize(out)
     return out
