@@ -127,3 +127,25 @@ def test_row_id_unique(spark):
     assert len(ids) == len(set(ids)) == df.count()
     with pytest.raises(ValueError):
         prepare.row_id(df, output="id")
+
+
+def test_distinct_by_nulls_follow_sort_order(spark):
+    df = spark.createDataFrame([("g", None, "a"), ("g", 2, "b"), ("g", 5, "c")], "g string, o int, k string")
+    first_asc = prepare.distinct_by(df, ["g"], [("o", "asc")]).collect()[0]
+    first_desc = prepare.distinct_by(df, ["g"], [("o", "desc")]).collect()[0]
+    assert first_asc["k"] == "a" and first_desc["k"] == "c"
+    mixed = prepare.distinct_by(df, ["g"], [("o", "desc"), ("k", "asc")]).collect()
+    assert [r["k"] for r in mixed] == ["c"]
+
+
+def test_distinct_by_against_brute_force(spark):
+    rnd = random.Random(3)
+    rows = [(rnd.choice(["x", "y", None]), rnd.choice([1, 2, None]), rnd.randint(0, 5), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, h int, o int, i int")
+    out = prepare.distinct_by(df, ["g", "h"], [("o", "desc"), ("i", "asc")])
+    want = {}
+    for g, h, o, i in rows:
+        cur = want.get((g, h))
+        if cur is None or (o, -i) > (cur[0], -cur[1]):
+            want[(g, h)] = (o, i)
+    assert {(r["g"], r["h"]): (r["o"], r["i"]) for r in out.collect()} == want

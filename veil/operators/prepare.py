@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veil.functions import dates
@@ -16,7 +16,9 @@ from veil.functions.columns import (
     as_list,
     col,
     fresh_name,
+    fresh_names,
     null_or_literal,
+    null_safe_on,
     replace_column,
     require_columns,
 )
@@ -143,13 +145,21 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _order_key(c: str):
+    """A sortable struct placing NULL first ascending and last descending, as Spark sorts."""
+    return F.struct(col(c).isNotNull().alias("present"), col(c).alias("value"))
+
+
 def distinct_by(df: DataFrame, columns: Sequence[str], order_by: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Keep one row per combination of ``columns``, the first in ``order_by``.
 
     With all sort keys in one direction this is a single aggregation with
-    ``min_by``/``max_by`` over the sort keys, which combines partially before the
-    shuffle, so a hot combination never piles up in one task. Without an order
-    the surviving row is arbitrary. Mixed directions fall back to a window.
+    ``min_by``/``max_by`` over the sort keys. With mixed directions each key in
+    turn keeps the rows that hold the group's best value for it (a grouped
+    minimum or maximum joined back null-safely). Both forms combine partially
+    before the shuffle, so a hot combination never piles up in one task.
+    Without an order the surviving row is arbitrary; rows tied on every sort
+    key are interchangeable.
     """
     columns = require_columns(df, columns)
     if not order_by:
@@ -157,17 +167,24 @@ def distinct_by(df: DataFrame, columns: Sequence[str], order_by: Sequence[tuple[
     require_columns(df, [c for c, _ in order_by])
     directions = {d == "asc" for _, d in order_by}
     rest = [c for c in df.columns if c not in columns]
-    if len(directions) == 1 and rest:
+    if not rest:
+        return df.dropDuplicates(columns)
+    if len(directions) == 1:
         pick = F.min_by if directions == {True} else F.max_by
-        row, key = fresh_name(df, "row"), F.struct(*[col(c) for c, _ in order_by])
-        agg = df.groupBy(*[col(c) for c in columns]).agg(
-            pick(F.struct(*[col(c) for c in rest]), key).alias(row)
-        )
+        row = fresh_name(df, "row")
+        key = F.struct(*[_order_key(c) for c, _ in order_by])
+        agg = df.groupBy(*[col(c) for c in columns]).agg(pick(F.struct(*[col(c) for c in rest]), key).alias(row))
         return agg.select(*[col(c) if c in columns else F.col(row).getField(c).alias(c) for c in df.columns])
-    rn = fresh_name(df, "rn")
-    order = [col(c).asc() if d == "asc" else col(c).desc() for c, d in order_by]
-    w = Window.partitionBy(*[col(c) for c in columns]).orderBy(*order)
-    return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
+    survivors = df
+    for c, d in order_by:
+        (best,) = fresh_names(survivors, ["best"])
+        gk = fresh_names(list(survivors.columns) + [best], [f"g{i}" for i in range(len(columns))])
+        ordered = _order_key(c)
+        agg = F.min(ordered) if d == "asc" else F.max(ordered)
+        bests = survivors.groupBy(*[col(g).alias(k) for g, k in zip(columns, gk)]).agg(agg.alias(best))
+        joined = survivors.join(bests, null_safe_on(columns, gk), "inner")
+        survivors = joined.where(ordered.eqNullSafe(F.col(best))).select(*[col(x) for x in df.columns])
+    return survivors.dropDuplicates(columns)
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
