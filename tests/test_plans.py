@@ -5,7 +5,7 @@ import importlib
 import pytest
 
 MODULES = ["preparation", "suppression", "statistics", "generalization", "pseudonymization",
-           "randomization", "privacy", "previews", "releases"]
+           "randomization", "privacy", "previews", "releases", "diagnoses"]
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "FlatMapGroupsInArrow", "PythonUDF")
 

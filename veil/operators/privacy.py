@@ -206,6 +206,29 @@ def tn_classes(
     return per_class.select(*[F.col(k) for k in keys], dist.alias(measure), ok.cast("int").alias(flag))
 
 
+def class_sizes(
+    df: DataFrame, qi: Sequence[str], entity: str | Sequence[str] | None = None, k: int | None = None
+) -> DataFrame:
+    """One row per class: its QI values, ``row_count`` and, with ``entity``, ``entity_count``.
+
+    When one person or visit spans several rows, k-anonymity should count
+    entities, not rows: ``entity_count`` is the number of distinct non-null
+    entity keys in the class (a two-level aggregation that removes repeats
+    map-side). With ``k`` a ``k_anonymity`` flag on the entity count (or the
+    row count) is added.
+    """
+    qi = require_columns(df, qi)
+    aggs = [F.count(F.lit(1)).alias("row_count")]
+    if entity is not None:
+        ent = require_columns(df, as_list(entity))
+        aggs.append(F.count_distinct(*[col(e) for e in ent]).alias("entity_count"))
+    out = df.groupBy(*[col(q) for q in qi]).agg(*aggs)
+    if k is not None:
+        measure = "entity_count" if entity is not None else "row_count"
+        out = out.withColumn("k_anonymity", (F.col(measure) >= k).cast("int"))
+    return out
+
+
 # ------------------------------------------------------------ row-level models
 
 
