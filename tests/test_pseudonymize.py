@@ -89,7 +89,8 @@ def test_fpe_laws(spark, alphabet):
     from veil.functions.crypto import FPE_ALPHABETS
 
     symbols = FPE_ALPHABETS[alphabet]
-    values = ["010-5501-0123", "AbC-9", "", "-", "7", None, "가나다 12", "x" * 70]
+    # Long runs take the position-by-position rounds, short ones the integer halves.
+    values = ["010-5501-0123", "AbC-9", "", "-", "7", None, "가나다 12", "x" * 70, "1" * 45, "Zz" * 20]
     df = texts(spark, values)
     enc = pseudonymize.fpe_encrypt(df, "s", "key", alphabet, "tw")
     out = col_of(enc)

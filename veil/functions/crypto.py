@@ -240,10 +240,78 @@ def fpe_digits(tagged: Column) -> Column:
     return F.transform(F.filter(tagged, lambda t: t["d"] >= 0), lambda t: t["d"])
 
 
+# Halves up to this size are enciphered as integers (exact in a double, so
+# digit extraction by division is exact too).
+_INTEGER_HALF_LIMIT = 2 ** 52
+
+
+def _integer_half_digits(radix: int) -> int:
+    k = 0
+    while radix ** (k + 1) <= _INTEGER_HALF_LIMIT:
+        k += 1
+    return k
+
+
+def _feistel_integer(digits: Column, key: Column, tweak: Column, radix: int, decrypt: bool) -> Column:
+    """The same alternating Feistel rounds with each half held as one integer.
+
+    Half A (first n div 2 indices) and half B are read as base-radix numbers.
+    Round r adds, modulo radix^len, a 60-bit value from the SHA-256 of the key,
+    tweak, length, round, side and the other half; decryption subtracts in
+    reverse order. Only used when both halves fit below 2^52.
+    """
+    n = F.size(digits)
+    u = F.floor(n / 2).cast("int")
+    powers = F.array(*[F.lit(radix ** w).cast("bigint") for w in range(_integer_half_digits(radix) + 1)])
+    ma = F.element_at(powers, u + 1)
+    mb = F.element_at(powers, n - u + 1)
+
+    def to_int(part: Column) -> Column:
+        return F.aggregate(part, F.lit(0).cast("bigint"), lambda acc, d: acc * F.lit(radix) + d)
+
+    def prf(r: Column, side: str, other: Column, modulus: Column) -> Column:
+        h = F.sha2(F.concat_ws("\u001f", key, tweak, n.cast("string"), r.cast("string"), F.lit(side),
+                               other.cast("string")), 256)
+        return F.pmod(F.conv(F.substr(h, F.lit(1), F.lit(15)), 16, 10).cast("bigint"), modulus)
+
+    sign = -1 if decrypt else 1
+    rounds = list(range(FPE_ROUNDS))
+    order = F.array(*[F.lit(r) for r in (reversed(rounds) if decrypt else rounds)])
+
+    def step(state: Column, r: Column) -> Column:
+        a, b = state["a"], state["b"]
+        return F.when(
+            F.pmod(r, F.lit(2)) == 0,
+            F.struct(F.pmod(a + F.lit(sign) * prf(r, "a", b, ma), ma).alias("a"), b.alias("b")),
+        ).otherwise(F.struct(a.alias("a"), F.pmod(b + F.lit(sign) * prf(r, "b", a, mb), mb).alias("b")))
+
+    def to_digits(x: Column, length: Column) -> Column:
+        # Digit j of a length-digit number is (x div radix^(length-1-j)) mod radix;
+        # x < 2^52, so the division in doubles is exact.
+        return F.transform(
+            F.array_repeat(F.lit(0), length),
+            lambda _, j: F.pmod(
+                F.floor(x.cast("double") / F.element_at(powers, length - j).cast("double")), F.lit(radix)
+            ).cast("int"),
+        )
+
+    init = F.struct(to_int(F.slice(digits, 1, u)).alias("a"), to_int(F.slice(digits, u + 1, n - u)).alias("b"))
+    return F.aggregate(order, init, step, lambda st: F.concat(to_digits(st["a"], u), to_digits(st["b"], n - u)))
+
+
 def fpe_cipher(digits: Column, key, alphabet: str, tweak="", decrypt: bool = False) -> Column:
-    """Encipher (or decipher) an array of alphabet indices."""
+    """Encipher (or decipher) an array of alphabet indices.
+
+    Short values (both halves below 2^52) use integer halves; longer ones the
+    position-by-position rounds. The choice depends only on the length, which
+    encryption preserves, so decryption always takes the same path.
+    """
     radix = len(_alphabet(alphabet))
-    return _feistel(digits, as_column(key).cast("string"), as_column(tweak).cast("string"), radix, decrypt)
+    k, t = as_column(key).cast("string"), as_column(tweak).cast("string")
+    fits = (F.size(digits) - F.floor(F.size(digits) / 2)) <= _integer_half_digits(radix)
+    return F.when(fits, _feistel_integer(digits, k, t, radix, decrypt)).otherwise(
+        _feistel(digits, k, t, radix, decrypt)
+    )
 
 
 def fpe_assemble(value: Column, tagged: Column, digits: Column, alphabet: str) -> Column:
