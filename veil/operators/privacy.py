@@ -182,15 +182,19 @@ def tn_classes(
     with_cuts = rows.select(*[col(q).alias(k) for q, k in zip(qi, keys)], s.alias(cum), cuts.alias(j))
     binned = with_cuts.select(*[F.col(k) for k in keys],
                               F.when(F.col(cum).isNotNull(), F.size(F.filter(F.col(j), lambda x: x <= F.col(cum)))).alias(b))
-    present = binned.where(F.col(b).isNotNull())
-    total = present.agg(F.count(F.lit(1))).scalar().cast(_DEC)
-    per_bucket = present.groupBy(*[F.col(k) for k in keys], F.col(b)).agg(F.count(F.lit(1)).alias(cb))
-    classes = binned.groupBy(*[F.col(k) for k in keys]).agg(F.count(F.col(b)).alias(nc))
-    table_bucket = present.groupBy(F.col(b).alias(j)).agg(F.count(F.lit(1)).alias(qb))
+    # One aggregate over the rows: counts per (class, bucket), NULL bucket included.
+    # Everything below reads this small table, written once.
+    counts = materialize(binned.groupBy(*[F.col(k) for k in keys], F.col(b)).agg(F.count(F.lit(1)).alias(cb)))
+    present = counts.where(F.col(b).isNotNull())
+    total = present.agg(F.sum(cb)).scalar().cast(_DEC)
+    classes = counts.groupBy(*[F.col(k) for k in keys]).agg(
+        F.coalesce(F.sum(F.when(F.col(b).isNotNull(), F.col(cb))), F.lit(0)).alias(nc)
+    )
+    table_bucket = present.groupBy(F.col(b).alias(j)).agg(F.sum(cb).alias(qb))
     # m rows per class: the bucket grid, m bounded by the ``buckets`` argument.
     grid = classes.select(*[F.col(k) for k in keys], F.col(nc), F.explode(F.sequence(F.lit(0), m - 1)).alias(j))
     gk = fresh_names(list(keys) + [b, cb, nc, qb, cum, j], [f"k{i}" for i in range(len(keys))])
-    pb = per_bucket.select(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(b), F.col(cb))
+    pb = present.select(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(b), F.col(cb))
     cells = grid.join(pb, null_safe_on(keys, gk) & (F.col(j) == F.col(b)), "left").drop(*gk, b)
     # At most ``buckets`` rows: bounded before running.
     cells = cells.join(F.broadcast(table_bucket), j, "left")
