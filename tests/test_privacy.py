@@ -115,3 +115,16 @@ def test_evaluate_models_second_model_sees_survivors_only(spark):
     df = spark.createDataFrame(rows, "id int, q string, s string")
     out = privacy.evaluate_models(df, [privacy.KAnonymity(["q"], 2), privacy.LDiversity(["q"], ["s"], 2)])
     assert by_id(out, "failed_model") == {1: ("L",), 2: ("L",), 3: ("L",), 4: ("K",)}
+
+
+def test_verdict_json_preview(spark):
+    import json
+
+    from veil.operators import preview
+
+    rows = [(i, "a" if i < 6 else "b", None if i == 7 else f"v{i}") for i in range(8)]
+    df = spark.createDataFrame(rows, "id int, q string, s string")
+    verdict = privacy.k_anonymity(df, ["q"], 3)
+    doc = json.loads(preview.preview_verdict_json(verdict, "k_anonymity", "id", ["id", "s"], n=2).collect()[0][0])
+    assert doc == {"enough_df": {"id": [0, 1], "s": ["v0", "v1"]},
+                   "not_enough_df": {"id": [6, 7], "s": ["v6", None]}}

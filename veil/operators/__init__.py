@@ -26,7 +26,7 @@ from veil.operators.prepare import (
     select_columns,
     sort_rows,
 )
-from veil.operators.preview import preview_before_after, preview_json, preview_verdict
+from veil.operators.preview import preview_before_after, preview_json, preview_verdict, preview_verdict_json
 from veil.operators.privacy import (
     KAnonymity,
     LDiversity,

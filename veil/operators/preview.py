@@ -111,3 +111,34 @@ def preview_verdict(
         return part.orderBy(*[col(c).asc() for c in order_by]).limit(int(n))
 
     return take(ok, passing).unionByName(take(~ok, failing))
+
+
+def preview_verdict_json(
+    verdict: DataFrame,
+    flag_column: str,
+    order_by: str | Sequence[str],
+    columns: Sequence[str],
+    n: int = PREVIEW_ROWS,
+    output: str = "result",
+) -> DataFrame:
+    """One row, one column: ``{"enough_df": {col: [...]}, "not_enough_df": {col: [...]}}`` as JSON.
+
+    Each side holds up to ``n`` rows, first by ``order_by``; columns are listed in
+    the given order with NULL as JSON null in its place.
+    """
+    if n is None or n < 1:
+        raise ValueError("a JSON preview needs a positive row count")
+    order_by = require_columns(verdict, order_by)
+    columns = list(columns)
+    tagged = preview_verdict(verdict, flag_column, order_by, list(dict.fromkeys(order_by + columns)), n)
+    row = F.struct(*[col(c) for c in order_by], *[col(c).alias(f"__v{i}") for i, c in enumerate(columns)])
+
+    def field(name: str):
+        return lambda r: r[name]
+
+    def side(label: str):
+        rows = F.array_sort(F.collect_list(F.when(F.col("side") == label, row)))
+        return F.struct(*[F.transform(rows, field(f"__v{i}")).alias(c) for i, c in enumerate(columns)])
+
+    gathered = tagged.agg(side("enough_df").alias("enough_df"), side("not_enough_df").alias("not_enough_df"))
+    return gathered.select(F.to_json(F.struct("enough_df", "not_enough_df"), {"ignoreNullFields": "false"}).alias(output))
