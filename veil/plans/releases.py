@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from veil.operators import generalize, prepare, privacy, pseudonymize, randomize, statistics, suppress
 from veil.plans.generalization import AGE_GROUPS
 from veil.plans.pipeline import release_pipeline
+from veil.sources.checkpoints import materialize
 from veil.sources.files import write_parquet
 from veil.sources.tables import read_table
 
@@ -233,7 +234,8 @@ def write_subscriber_privacy_check(spark: SparkSession, folder: str, output: str
     verdict = privacy.evaluate_models(
         df, [privacy.KAnonymity(qi, 5), privacy.LDiversity(qi, ["membership", "carrier"], 2)]
     )
-    passing, failing = privacy.split_verdict(verdict, "failed_model")
+    # Both folders come from one evaluation of the models.
+    passing, failing = privacy.split_verdict(materialize(verdict), "failed_model")
     write_parquet(passing.drop("failed_model"), os.path.join(output, "passing"))
     write_parquet(failing, os.path.join(output, "failing"))
 
