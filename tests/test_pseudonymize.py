@@ -50,6 +50,7 @@ def test_composite_key(spark):
 
 
 def test_aes_known_answer_and_round_trip(spark):
+    # The id-like text is made up for the test.
     df = texts(spark, ["hello", "", "주민번호 900101-1234567", None, "x" * 100])
     enc = pseudonymize.encrypt_column(df, "s", "secret", "hex")
     got = col_of(enc)
@@ -89,7 +90,8 @@ def test_fpe_laws(spark, alphabet):
     from veil.functions.crypto import FPE_ALPHABETS
 
     symbols = FPE_ALPHABETS[alphabet]
-    # Long runs take the position-by-position rounds, short ones the integer halves.
+    # Made-up phone-like values; long runs take the position-by-position rounds,
+    # short ones the integer halves.
     values = ["010-5501-0123", "AbC-9", "", "-", "7", None, "가나다 12", "x" * 70, "1" * 45, "Zz" * 20]
     df = texts(spark, values)
     enc = pseudonymize.fpe_encrypt(df, "s", "key", alphabet, "tw")

@@ -14,6 +14,7 @@ def values_of(df, name="s"):
 
 
 def test_remove_chars_positions_and_invert(spark):
+    # Names and phone numbers in these tests are made up.
     df = one_col(spark, ["ABCDEF", "", None, "김민서", "A"])
     assert values_of(suppress.remove_chars(df, "s", [0, 2])) == ["BDEF", "", None, "민", ""]
     assert values_of(suppress.remove_chars(df, "s", [0, 2], invert=True)) == ["AC", "", None, "김서", "A"]
