@@ -60,3 +60,16 @@ def test_perturb_constant(spark):
     assert randomize.perturb_constant(big, "x", "+", 1).collect()[0]["x"] is None
     assert randomize.perturb_constant(df, "x", "/", 0).collect()[0]["x"] is None
     assert randomize.perturb_constant(df, "x", "%", 0).collect()[0]["x"] is None
+
+
+def test_permutation_does_not_depend_on_partition_settings(spark):
+    df = rows(spark)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(randomize.permute_column(df, "v", "k", seed=5).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = sorted(randomize.permute_column(df.repartition(4), "v", "k", seed=5).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b

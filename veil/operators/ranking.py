@@ -60,15 +60,20 @@ def with_hash_position(
 ) -> DataFrame:
     """Add ``output``: 1-based positions in a seeded-hash order, per ``within`` group.
 
-    The order is (bucket, hash, tie_break...), with bucket = hash mod ``buckets``:
-    a fixed total order that only depends on row values. Rows identical in hash
-    and tie-break columns get consecutive positions in either order.
+    The order is (hash, tie_break...), a total order that only depends on row
+    values. Buckets are contiguous ranges of the 64-bit hash, so the bucket
+    count (taken from the session by default) changes how the work is split but
+    never the positions. Rows identical in hash and tie-break columns get
+    consecutive positions in either order.
     """
     within = as_list(within)
     n = buckets or _partitions(df)
     b, b2, rn, cnt, off = fresh_names(df, ["bucket", "bucket2", "rn", "cnt", "off"])
     keys = fresh_names(list(df.columns) + [b, b2, rn, cnt, off], [f"g{i}" for i in range(len(within))])
-    tagged = df.withColumn(b, F.pmod(F.col(hash_column), F.lit(n)).cast("int"))
+    # Monotone in the hash: bucket = floor(n * (hash / 2^64 + 1/2)), clamped.
+    share = F.col(hash_column).cast("double") / F.lit(float(2 ** 64)) + F.lit(0.5)
+    bucket = F.least(F.greatest(F.floor(share * F.lit(n)), F.lit(0)), F.lit(n - 1)).cast("int")
+    tagged = df.withColumn(b, bucket)
     w = Window.partitionBy(*[col(c) for c in within], F.col(b)).orderBy(
         F.col(hash_column), *[col(c) for c in tie_break]
     )
