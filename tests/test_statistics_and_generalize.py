@@ -125,3 +125,25 @@ def test_bin_custom(spark):
         "other", "Young", "Young", "Adult", "Middle-aged", "Senior", "Senior", None,
     ]
     assert col_of(generalize.bin_custom(df, "x", groups))[0] == "-5"
+
+
+def test_exact_quantile_helper(spark):
+    from veil.operators.statistics import exact_quantile
+
+    df = nums(spark, list(range(1, 11)) + [None])
+    q = exact_quantile(df, "x", 0.3)
+    assert df.select(q.alias("q")).first()["q"] == 3
+    q0 = exact_quantile(df, "x", 0.0)
+    assert df.select(q0.alias("q")).first()["q"] == 1
+
+
+def test_secrets_can_be_columns(spark):
+    from pyspark.sql import functions as F
+
+    from veil.operators import pseudonymize
+
+    df = spark.createDataFrame([(1, "hello")], "id int, s string")
+    enc = pseudonymize.encrypt_column(df, "s", F.lit("secret"), "hex")
+    assert enc.first()["s"] == "2b4d2165bbf90aa80e583f8c86de7b4f"
+    salted = pseudonymize.hash_column(df, "s", salt=F.lit("k"))
+    assert salted.first()["s"] == pseudonymize.hash_column(df, "s", salt="k").first()["s"]

@@ -1,8 +1,10 @@
 """Where reliable checkpoints go.
 
 Clusters name shared storage, reachable by every executor, in
-``spark.checkpoint.dir``. Only when the session names none (a single-machine
-run such as a test) is a private folder created.
+``spark.checkpoint.dir``. Only a single-machine session (``local`` master, such
+as a test) may fall back to a private folder; on a cluster an unset folder is
+an error, because a machine-local path would not be visible to other
+executors.
 """
 
 from __future__ import annotations
@@ -12,14 +14,29 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no SparkContext; the server reads the setting.
+        return None
+
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, configured from ``spark.checkpoint.dir`` if needed."""
-    sc = spark.sparkContext
+    sc = _context(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc is None:
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to shared storage: ordered numbering and "
+                "two-pass statistics write intermediate tables there"
+            )
         configured = tempfile.mkdtemp(prefix="veil-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
