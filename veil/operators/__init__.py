@@ -32,6 +32,7 @@ from veil.operators.privacy import (
     LDiversity,
     TCloseness,
     bucketize_distinct,
+    class_size_profile,
     class_sizes,
     evaluate_models,
     k_anonymity,

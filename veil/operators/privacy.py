@@ -233,6 +233,30 @@ def class_sizes(
     return out
 
 
+def class_size_profile(df: DataFrame, qi: Sequence[str], bounds: Sequence[int] = (2, 5, 10)) -> DataFrame:
+    """How many classes, and how many rows, fall in each class-size band.
+
+    ``bounds`` cut sizes into bands ``[1, b0)``, ``[b0, b1)``, ... and ``>= last``,
+    labelled like ``'1'``, ``'2-4'``, ``'5-9'``, ``'10+'``. Two small aggregates:
+    rows per class, then classes per band.
+    """
+    qi = require_columns(df, qi)
+    edges = [1, *[int(b) for b in bounds]]
+    if any(b <= a for a, b in zip(edges, edges[1:])):
+        raise ValueError("bounds must be increasing and above 1")
+    sizes = class_sizes(df, qi)
+    size = F.col("row_count")
+    band = None
+    for lo, hi in zip(edges, edges[1:]):
+        label = str(lo) if hi - lo == 1 else f"{lo}-{hi - 1}"
+        cond = (size >= lo) & (size < hi)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    band = band.otherwise(F.lit(f"{edges[-1]}+"))
+    return sizes.groupBy(band.alias("size_band")).agg(
+        F.count(F.lit(1)).alias("classes"), F.sum("row_count").alias("rows"), F.min("row_count").alias("smallest")
+    )
+
+
 # ------------------------------------------------------------ row-level models
 
 

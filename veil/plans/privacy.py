@@ -194,3 +194,17 @@ WITH k AS (SELECT *, count(*) OVER (PARTITION BY gend_cd, sido_nm) >= 5 AS k_ok
 SELECT k.ptno, CASE WHEN NOT k.k_ok THEN 'K' WHEN NOT r.t_ok THEN 'T' END AS failed_model
 FROM k LEFT JOIN r ON k.sido_nm IS NOT DISTINCT FROM r.sido_nm
 """
+
+
+def subscriber_class_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of (age, sex) and their rows by size band: how far the list is from k = 5 or 10."""
+    df = read_table(spark, folder, "subscribers")
+    return privacy.class_size_profile(df, SUBSCRIBER_QI, (2, 5, 10))
+
+
+SUBSCRIBER_CLASS_SIZE_PROFILE_SQL = """
+WITH c AS (SELECT age, sex, count(*) AS n FROM subscribers GROUP BY age, sex)
+SELECT CASE WHEN n < 2 THEN '1' WHEN n < 5 THEN '2-4' WHEN n < 10 THEN '5-9' ELSE '10+' END AS size_band,
+       count(*) AS classes, CAST(sum(n) AS BIGINT) AS rows, min(n) AS smallest
+FROM c GROUP BY 1
+"""
