@@ -252,6 +252,40 @@ def _integer_half_digits(radix: int) -> int:
     return k
 
 
+def _powers(radix: int) -> Column:
+    return F.array(*[F.lit(radix ** w).cast("bigint") for w in range(_integer_half_digits(radix) + 1)])
+
+
+def radix_power(radix: int, exponent: Column) -> Column:
+    """radix ** exponent as a bigint, for exponents up to :func:`integer_half_digits`."""
+    return F.element_at(_powers(radix), exponent + 1)
+
+
+def int_of_digits(part: Column, radix: int) -> Column:
+    """An array of base-radix digits (most significant first) as one bigint."""
+    return F.aggregate(part, F.lit(0).cast("bigint"), lambda acc, d: acc * F.lit(radix) + d)
+
+
+def digits_of_int(x: Column, length: Column, radix: int) -> Column:
+    """The ``length`` base-radix digits of ``x`` (< 2^52, so division in doubles is exact)."""
+    powers = _powers(radix)
+    return F.transform(
+        F.array_repeat(F.lit(0), length),
+        lambda _, j: F.pmod(
+            F.floor(x.cast("double") / F.element_at(powers, length - j).cast("double")), F.lit(radix)
+        ).cast("int"),
+    )
+
+
+def round_value(key: Column, tweak: Column, n: Column, r: Column, side: str, other: Column, modulus: Column) -> Column:
+    """The value one Feistel round adds: 60 bits of a SHA-256, reduced modulo ``modulus``."""
+    h = F.sha2(
+        F.concat_ws("\u001f", key, tweak, n.cast("string"), r.cast("string"), F.lit(side), other.cast("string")),
+        256,
+    )
+    return F.pmod(F.conv(F.substr(h, F.lit(1), F.lit(15)), 16, 10).cast("bigint"), modulus)
+
+
 def _feistel_integer(digits: Column, key: Column, tweak: Column, radix: int, decrypt: bool) -> Column:
     """The same alternating Feistel rounds with each half held as one integer.
 
@@ -262,18 +296,7 @@ def _feistel_integer(digits: Column, key: Column, tweak: Column, radix: int, dec
     """
     n = F.size(digits)
     u = F.floor(n / 2).cast("int")
-    powers = F.array(*[F.lit(radix ** w).cast("bigint") for w in range(_integer_half_digits(radix) + 1)])
-    ma = F.element_at(powers, u + 1)
-    mb = F.element_at(powers, n - u + 1)
-
-    def to_int(part: Column) -> Column:
-        return F.aggregate(part, F.lit(0).cast("bigint"), lambda acc, d: acc * F.lit(radix) + d)
-
-    def prf(r: Column, side: str, other: Column, modulus: Column) -> Column:
-        h = F.sha2(F.concat_ws("\u001f", key, tweak, n.cast("string"), r.cast("string"), F.lit(side),
-                               other.cast("string")), 256)
-        return F.pmod(F.conv(F.substr(h, F.lit(1), F.lit(15)), 16, 10).cast("bigint"), modulus)
-
+    ma, mb = radix_power(radix, u), radix_power(radix, n - u)
     sign = -1 if decrypt else 1
     rounds = list(range(FPE_ROUNDS))
     order = F.array(*[F.lit(r) for r in (reversed(rounds) if decrypt else rounds)])
@@ -282,21 +305,17 @@ def _feistel_integer(digits: Column, key: Column, tweak: Column, radix: int, dec
         a, b = state["a"], state["b"]
         return F.when(
             F.pmod(r, F.lit(2)) == 0,
-            F.struct(F.pmod(a + F.lit(sign) * prf(r, "a", b, ma), ma).alias("a"), b.alias("b")),
-        ).otherwise(F.struct(a.alias("a"), F.pmod(b + F.lit(sign) * prf(r, "b", a, mb), mb).alias("b")))
-
-    def to_digits(x: Column, length: Column) -> Column:
-        # Digit j of a length-digit number is (x div radix^(length-1-j)) mod radix;
-        # x < 2^52, so the division in doubles is exact.
-        return F.transform(
-            F.array_repeat(F.lit(0), length),
-            lambda _, j: F.pmod(
-                F.floor(x.cast("double") / F.element_at(powers, length - j).cast("double")), F.lit(radix)
-            ).cast("int"),
+            F.struct(F.pmod(a + F.lit(sign) * round_value(key, tweak, n, r, "a", b, ma), ma).alias("a"), b.alias("b")),
+        ).otherwise(
+            F.struct(a.alias("a"), F.pmod(b + F.lit(sign) * round_value(key, tweak, n, r, "b", a, mb), mb).alias("b"))
         )
 
-    init = F.struct(to_int(F.slice(digits, 1, u)).alias("a"), to_int(F.slice(digits, u + 1, n - u)).alias("b"))
-    return F.aggregate(order, init, step, lambda st: F.concat(to_digits(st["a"], u), to_digits(st["b"], n - u)))
+    init = F.struct(int_of_digits(F.slice(digits, 1, u), radix).alias("a"),
+                    int_of_digits(F.slice(digits, u + 1, n - u), radix).alias("b"))
+    return F.aggregate(
+        order, init, step,
+        lambda st: F.concat(digits_of_int(st["a"], u, radix), digits_of_int(st["b"], n - u, radix)),
+    )
 
 
 def fpe_cipher(digits: Column, key, alphabet: str, tweak="", decrypt: bool = False) -> Column:
