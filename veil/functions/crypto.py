@@ -257,7 +257,7 @@ def _powers(radix: int) -> Column:
 
 
 def radix_power(radix: int, exponent: Column) -> Column:
-    """radix ** exponent as a bigint, for exponents up to :func:`integer_half_digits`."""
+    """radix ** exponent as a bigint, for exponents that fit below 2^52."""
     return F.element_at(_powers(radix), exponent + 1)
 
 
