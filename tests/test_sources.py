@@ -54,7 +54,7 @@ def test_csv_with_byte_order_mark_and_crlf(spark, scratch):
     # A made-up export: byte-order mark, CRLF line ends, a quoted number with separators.
     path = os.path.join(scratch, "bom.csv")
     with open(path, "wb") as fh:
-        fh.write("﻿A_age,B_bill,name\r\n35,\"71,000\",가\r\n7,500,나\r\n".encode("utf-8"))
+        fh.write("\ufeffA_age,B_bill,name\r\n35,\"71,000\",가\r\n7,500,나\r\n".encode("utf-8"))
     df = files.read_csv(spark, path)
     assert df.columns == ["A_age", "B_bill", "name"]
     assert dict(df.dtypes) == {"A_age": "int", "B_bill": "string", "name": "string"}
