@@ -108,3 +108,15 @@ def test_fpe_laws(spark, alphabet):
     assert col_of(pseudonymize.fpe_decrypt(enc, "s", "key", alphabet, "tw")) == values
     other = col_of(pseudonymize.fpe_encrypt(df, "s", "key2", alphabet, "tw"))
     assert other != out
+
+
+def test_single_expression_cipher_matches_operator(spark):
+    from pyspark.sql import functions as F
+
+    from veil.functions.crypto import format_preserving
+
+    # Made-up phone-like values, short and long.
+    df = texts(spark, ["010-5501-0123", "1" * 40, "", None, "a1b2"])
+    staged = col_of(pseudonymize.fpe_encrypt(df, "s", "k", "digits", "t"))
+    single = col_of(df.withColumn("s", format_preserving(F.col("s"), "k", "digits", "t")))
+    assert staged == single
