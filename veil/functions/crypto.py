@@ -231,8 +231,7 @@ def fpe_tag(value: Column, alphabet: str) -> Column:
 
 def fpe_rounds(tagged: Column, key, alphabet: str, tweak="", decrypt: bool = False) -> Column:
     """The enciphered (or deciphered) alphabet indices of the tagged value's members."""
-    radix = len(_alphabet(alphabet))
-    return _feistel(fpe_digits(tagged), as_column(key).cast("string"), as_column(tweak).cast("string"), radix, decrypt)
+    return fpe_cipher(fpe_digits(tagged), key, alphabet, tweak, decrypt)
 
 
 def fpe_digits(tagged: Column) -> Column:
