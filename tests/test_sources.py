@@ -59,3 +59,18 @@ def test_csv_with_byte_order_mark_and_crlf(spark, scratch):
     assert df.columns == ["A_age", "B_bill", "name"]
     assert dict(df.dtypes) == {"A_age": "int", "B_bill": "string", "name": "string"}
     assert sorted(map(tuple, df.collect())) == [(7, "500", "나"), (35, "71,000", "가")]
+
+
+def test_write_parquet_replaces_only_earlier_output(spark, scratch):
+    out = os.path.join(scratch, "release")
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    files.write_parquet(df, out)
+    files.write_parquet(df.union(df), out)
+    assert spark.read.parquet(out).count() == 2
+    other = os.path.join(scratch, "notes")
+    os.makedirs(other)
+    with open(os.path.join(other, "keep.txt"), "w") as fh:
+        fh.write("not a Spark output")
+    with pytest.raises(ValueError, match="refusing"):
+        files.write_parquet(df, other)
+    assert os.path.exists(os.path.join(other, "keep.txt"))

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from veil.functions import crypto
 from veil.functions.columns import col, require_columns
+from veil.sources.files import write_parquet
 from veil.sources.tables import DIAGNOSES
 
 # Columns carried into the pseudonymous feed; names and notes are left out.
@@ -110,7 +111,7 @@ def start_class_counts(
     counts = class_counts(read_arriving(spark, source, max_files_per_trigger), qi)
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
-        with_k_verdict(batch, k).write.mode("overwrite").parquet(table)
+        write_parquet(with_k_verdict(batch, k), table)
 
     writer = (
         counts.writeStream.outputMode("complete")
