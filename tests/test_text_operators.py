@@ -105,3 +105,14 @@ def test_output_column_keeps_original(spark):
     assert out.columns == ["id", "s", "s_new"]
     assert out.select("s", "s_new").collect()[0] == ("abc", "*bc")
     assert F is not None
+
+
+def test_long_rule_lists_fold_the_same_way(spark):
+    from veil.functions.text import NESTED_RULE_LIMIT
+
+    words = [f"w{i}" for i in range(NESTED_RULE_LIMIT + 10)]
+    rules = [(w, f"c{i % 3}") for i, w in enumerate(words)] + [("c1", "x")]
+    df = one_col(spark, [" ".join(words), "w1 w10", None])
+    out = values_of(generalize.categorize_text(df, "s", rules))
+    expected = " ".join("x" if i % 3 == 1 else f"c{i % 3}" for i in range(len(words)))
+    assert out == [expected, "x x", None]
