@@ -120,3 +120,31 @@ def test_single_expression_cipher_matches_operator(spark):
     staged = col_of(pseudonymize.fpe_encrypt(df, "s", "k", "digits", "t"))
     single = col_of(df.withColumn("s", format_preserving(F.col("s"), "k", "digits", "t")))
     assert staged == single
+
+
+def test_secrets_stay_out_of_plans(spark):
+    from veil.functions.secrets import secret
+    from veil.operators import generalize, randomize
+
+    # Made-up secrets for the test.
+    df = texts(spark, ["010-5501-0123", "abc", None])
+    checks = [
+        (pseudonymize.encrypt_column(df, "s", secret(spark, "pass-XYZZY"), "hex"),
+         pseudonymize.encrypt_column(df, "s", "pass-XYZZY", "hex")),
+        (pseudonymize.fpe_encrypt(df, "s", secret(spark, "key-XYZZY"), "digits", secret(spark, "tw-XYZZY")),
+         pseudonymize.fpe_encrypt(df, "s", "key-XYZZY", "digits", "tw-XYZZY")),
+        (pseudonymize.hash_column(df, "s", salt=secret(spark, "salt-XYZZY")),
+         pseudonymize.hash_column(df, "s", salt="salt-XYZZY")),
+        (randomize.random_string(df, "s", "id", secret(spark, "seed-XYZZY")),
+         randomize.random_string(df, "s", "id", "seed-XYZZY")),
+        (randomize.permute_column(df, "s", "id", secret(spark, "seed-XYZZY")),
+         randomize.permute_column(df, "s", "id", "seed-XYZZY")),
+    ]
+    for hidden, plain in checks:
+        assert sorted(map(tuple, hidden.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+        qe = hidden._jdf.queryExecution()
+        assert "XYZZY" not in qe.toString() + qe.executedPlan().toString()
+    nums = spark.createDataFrame([(1, 25)], "id int, x int")
+    a = generalize.random_round(nums, "x", -1, secret(spark, "seed-XYZZY")).collect()
+    b = generalize.random_round(nums, "x", -1, "seed-XYZZY").collect()
+    assert a == b

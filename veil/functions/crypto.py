@@ -2,7 +2,7 @@
 
 Secrets (salts, passphrases, keys) may be passed as a ``Column`` instead of a
 Python string: a literal secret is printed in the physical plan and so reaches
-logs. Set ``spark.sql.redaction.string.regex`` to hide literals that remain.
+logs, while one from :func:`veil.functions.secrets.secret` is not.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veil.functions import numeric, text
@@ -40,7 +40,8 @@ def random_round(
     """
     _require_numeric(df, column)
     integral = is_integral_type(df, column)
-    draw = F.pmod(F.xxhash64(F.lit(str(seed)), F.lit("random_round"), F.lit(column)), F.lit(3))
+    seed_text = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+    draw = F.pmod(F.xxhash64(seed_text, F.lit("random_round"), F.lit(column)), F.lit(3))
     c = col(column)
     expr = (
         F.when(draw == 0, numeric.round_at(c, digit, "nearest", integral))

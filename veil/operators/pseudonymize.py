@@ -87,12 +87,16 @@ def decrypt_column(
 def _fpe(df: DataFrame, column: str, key, alphabet: str, tweak, output: str | None, decrypt: bool) -> DataFrame:
     """Tag, encipher and reassemble in three projections, so each stage runs once per row."""
     require_columns(df, column)
-    tag, plain, digits = fresh_names(df, ["fpe_tag", "fpe_plain", "fpe_digits"])
-    staged = df.withColumn(tag, crypto.fpe_tag(col(column), alphabet))
+    tag, plain, digits, kc, tc = fresh_names(df, ["fpe_tag", "fpe_plain", "fpe_digits", "fpe_key", "fpe_tweak"])
+    # Key and tweak become columns first: the rounds use them inside lambdas,
+    # where a secret held in a subquery cannot be read directly.
+    staged = df.withColumn(kc, crypto.as_column(key).cast("string")).withColumn(tc, crypto.as_column(tweak).cast("string"))
+    key, tweak = F.col(kc), F.col(tc)
+    staged = staged.withColumn(tag, crypto.fpe_tag(col(column), alphabet))
     staged = staged.withColumn(plain, crypto.fpe_digits(F.col(tag)))
     staged = staged.withColumn(digits, crypto.fpe_cipher(F.col(plain), key, alphabet, tweak, decrypt))
     result = crypto.fpe_assemble(col(column), F.col(tag), F.col(digits), alphabet)
-    return replace_column(staged, column, result, output).drop(tag, plain, digits)
+    return replace_column(staged, column, result, output).drop(tag, plain, digits, kc, tc)
 
 
 def fpe_encrypt(

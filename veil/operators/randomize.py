@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veil.functions import numeric, text
@@ -39,8 +39,13 @@ def perturb_constant(df: DataFrame, column: str, operation: str, value, output:
     return replace_column(df, column, expr, output)
 
 
+def _seed(seed) -> Column:
+    """The seed as text; a ``Column`` (for example from :func:`veil.functions.secrets.secret`) is kept."""
+    return seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+
+
 def _draw(seed, purpose: str, column: str, key: list[str]):
-    return F.xxhash64(F.lit(str(seed)), F.lit(purpose), F.lit(column), *[col(k) for k in key])
+    return F.xxhash64(_seed(seed), F.lit(purpose), F.lit(column), *[col(k) for k in key])
 
 
 def permute_column(
@@ -88,5 +93,8 @@ def random_string(df: DataFrame, column: str, key: str | Sequence[str], seed=0,
     """
     require_columns(df, column)
     key = require_columns(df, key)
-    expr = text.random_alphanumeric(col(column), F.lit(str(seed)), [col(k) for k in key], "random_string:" + column)
-    return replace_column(df, column, expr, output)
+    (sc,) = fresh_names(df, ["seed"])
+    # The seed becomes a column first: it is read inside a lambda.
+    staged = df.withColumn(sc, _seed(seed))
+    expr = text.random_alphanumeric(col(column), F.col(sc), [col(k) for k in key], "random_string:" + column)
+    return replace_column(staged, column, expr, output).drop(sc)
