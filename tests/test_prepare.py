@@ -149,3 +149,12 @@ def test_distinct_by_against_brute_force(spark):
         if cur is None or (o, -i) > (cur[0], -cur[1]):
             want[(g, h)] = (o, i)
     assert {(r["g"], r["h"]): (r["o"], r["i"]) for r in out.collect()} == want
+
+
+def test_group_row_number_splits_hot_groups(spark):
+    df = _random_rows(spark)
+    want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc(), "id")))
+    for limit in (50, 10_000):
+        got = prepare.group_row_number(df, "g", [F.col("v").desc(), F.col("id").asc()], output="rn",
+                                       hot_group_rows=limit)
+        assert sorted(got.collect()) == sorted(want.withColumn("rn", F.col("rn").cast("int")).collect())
