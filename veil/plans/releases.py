@@ -264,3 +264,34 @@ SELECT ccode,
        strftime(da_stamp, '%Y%m%d%H%M%S') AS stamp_text
 FROM companies
 """
+
+
+def companies_release(spark: SparkSession, folder: str, salt: str = "c0") -> DataFrame:
+    """The company register ready to share.
+
+    The business number becomes a salted SHA-256 token (branches keep sharing
+    one), the CEO name keeps only its first character, the address only its
+    first word (the province or city), and the founding date only its year.
+    Fiscal start and load stamps are dropped.
+    """
+    df = read_table(spark, folder, "companies")
+    df = release_pipeline(
+        df,
+        [
+            partial(pseudonymize.hash_column, column="no_biz", algorithm="SHA256", encoding="hex", salt=salt),
+            partial(suppress.remove_chars, column="nm_ceo", positions=[0], invert=True),
+            partial(suppress.remove_tokens, column="add_com", separator=" ", positions=[0], invert=True),
+            partial(prepare.reformat_datetime, column="da_build", in_layout="yyyyMMdd", out_layout="yyyy",
+                    output="build_year"),
+        ],
+    )
+    return df.select("ccode", "no_biz", "nm_krcom", "yn_private", "nm_ceo", "add_com", "build_year")
+
+
+COMPANIES_RELEASE_SQL = """
+SELECT ccode, sha256('c0' || CAST(no_biz AS VARCHAR) || 'c0') AS no_biz, nm_krcom, yn_private,
+       substring(nm_ceo, 1, 1) AS nm_ceo, string_split(add_com, ' ')[1] AS add_com,
+       CASE WHEN regexp_full_match(CAST(da_build AS VARCHAR), '[0-9]{8}')
+            THEN strftime(try_strptime(CAST(da_build AS VARCHAR), '%Y%m%d'), '%Y') END AS build_year
+FROM companies
+"""
