@@ -56,3 +56,36 @@ def test_class_counts_survive_restart(spark, scratch):
     want = _lines(spark, range(20)).groupBy("mcdp_cd", "codv_cd").agg(F.count(F.lit(1)).alias("line_count"))
     assert sorted(got.select("mcdp_cd", "codv_cd", "line_count").collect()) == sorted(want.collect())
     assert all(r["k_anonymity"] == int(r["line_count"] >= 5) for r in got.collect())
+
+
+def _dated_lines(spark, items):
+    # Made-up diagnosis lines: (line id, care time) pairs.
+    rows = []
+    for i, (dx, care) in enumerate(items):
+        rows.append((dx, 2_000_000_000 + i, 1, "AB12", 100000, "A", "dept", "X01", "8", "name", "이름", 1, "외래",
+                     7, "doc", "Y", "O", care, None, None, None, None, None, None))
+    return spark.createDataFrame(rows, DIAGNOSES)
+
+
+def test_months_are_published_once_final(spark, scratch):
+    import datetime as dt
+    import time
+
+    source, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    os.makedirs(source)
+    jan, mar, jun = dt.datetime(2020, 1, 10), dt.datetime(2020, 3, 3), dt.datetime(2020, 6, 20)
+    _dated_lines(spark, [(1, jan), (2, jan), (3, mar)]).coalesce(1).write.parquet(os.path.join(source, "p0"))
+
+    def run():
+        q = stream.start_monthly_class_counts(spark, os.path.join(source, "*"), out, ck, k=2, lateness="40 days",
+                                              max_files_per_trigger=1)
+        stream.run_until_done(q, 300)
+        return sorted((r["care_month"], r["line_count"], r["k_anonymity"]) for r in spark.read.parquet(out).collect())
+
+    # Latest month end 2020-04-01, mark 2020-02-21: only January is final.
+    assert run() == [(dt.date(2020, 1, 1), 2, 1)]
+    time.sleep(1)
+    # A line of March and one of June arrive; a January line is now too late and is dropped.
+    _dated_lines(spark, [(4, mar), (5, jun), (6, jan)]).coalesce(1).write.parquet(os.path.join(source, "p1"))
+    # Latest month end 2020-07-01, mark 2020-05-22: March becomes final; January is not published again.
+    assert run() == [(dt.date(2020, 1, 1), 2, 1), (dt.date(2020, 3, 1), 2, 1)]

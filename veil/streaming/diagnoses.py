@@ -11,6 +11,10 @@ files, both read with the declared diagnosis schema:
   k verdict current. Counts live in Spark's checkpointed state store, so a
   restart neither loses nor double-counts lines; after every micro-batch the
   full class table is rewritten from that state.
+* ``start_monthly_class_counts`` publishes class sizes per month of care only
+  once the month is final. Lines arrive up to a known lateness after care; a
+  watermark on the end of the care month tells Spark when no more lines of a
+  month can come, and only then is the month appended, once.
 """
 
 from __future__ import annotations
@@ -121,6 +125,50 @@ def start_class_counts(
     return _trigger(writer, available_now, interval).start()
 
 
+# Lines are loaded at most this long after care; a month is final after it.
+DEFAULT_LATENESS = "430 days"
+
+
+def monthly_class_counts(lines: DataFrame, qi: Sequence[str] = CLASS_COLUMNS, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Lines per (care month, class), emitted in append mode once the month is final.
+
+    The event time is the end of the care month, so a month is published only
+    when the watermark (latest month end seen minus ``lateness``) has passed
+    all of it. Lines later than that would be dropped by Spark; choose
+    ``lateness`` above the longest load delay.
+    """
+    require_columns(lines, ["mdcr_dt", *qi])
+    month_end = F.add_months(F.trunc(col("mdcr_dt").cast("date"), "month"), 1)
+    timed = lines.withColumn("__month_end", month_end.cast("timestamp")).withWatermark("__month_end", lateness)
+    counts = timed.groupBy("__month_end", *[col(q) for q in qi]).agg(F.count(F.lit(1)).alias("line_count"))
+    return counts.select(
+        F.add_months(F.col("__month_end").cast("date"), -1).alias("care_month"), *[col(q) for q in qi], "line_count"
+    )
+
+
+def start_monthly_class_counts(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    k: int = 5,
+    lateness: str = DEFAULT_LATENESS,
+    qi: Sequence[str] = CLASS_COLUMNS,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start appending final months of class sizes with their k verdict to the Parquet folder ``output``."""
+    counts = with_k_verdict(monthly_class_counts(read_arriving(spark, source, max_files_per_trigger), qi, lateness), k)
+    writer = (
+        counts.writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
 def run_until_done(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination(timeout_seconds)
