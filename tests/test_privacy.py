@@ -128,3 +128,13 @@ def test_verdict_json_preview(spark):
     doc = json.loads(preview.preview_verdict_json(verdict, "k_anonymity", "id", ["id", "s"], n=2).collect()[0][0])
     assert doc == {"enough_df": {"id": [0, 1], "s": ["v0", "v1"]},
                    "not_enough_df": {"id": [6, 7], "s": ["v6", None]}}
+
+
+def test_set_uniqueness(spark):
+    # Patient p1 holds many lines (a hot entity) with the same set as p2; p3's set is its own.
+    rows = [("p1", "a", 1)] * 50 + [("p1", "b", 2)] * 30 + [("p2", "b", 2), ("p2", "a", 1), ("p2", "a", 1),
+            ("p3", "a", 1), (None, "z", 9)]
+    df = spark.createDataFrame(rows, "pid string, x string, y int")
+    out = {r["pid"]: (r["combinations"], r["sharing"], r["unique"])
+           for r in privacy.set_uniqueness(df, "pid", ["x", "y"]).collect()}
+    assert out == {"p1": (2, 2, 0), "p2": (2, 2, 0), "p3": (1, 1, 1)}

@@ -37,6 +37,7 @@ from veil.operators.privacy import (
     evaluate_models,
     k_anonymity,
     l_diversity,
+    set_uniqueness,
     split_verdict,
     t_closeness,
     t_closeness_numeric,

@@ -257,6 +257,39 @@ def class_size_profile(df: DataFrame, qi: Sequence[str], bounds: Sequence[int] =
     )
 
 
+def set_uniqueness(df: DataFrame, entity: str | Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """For each entity, whether its set of attribute combinations is shared by no other entity.
+
+    A person with several rows is re-identifiable when the set of their
+    released combinations is unique, even if every single row sits in a large
+    class. Each entity's set is fingerprinted by the exact sum and the count of
+    64-bit hashes of its distinct combinations; entities are then counted per
+    fingerprint. Everything is a partial aggregate, so an entity with a third
+    of all rows is never gathered into one task or one row. Entities with a
+    NULL key are left out. Returns one row per entity with ``combinations``,
+    ``sharing`` (entities with the same set) and ``unique`` (1 or 0).
+    """
+    entity = require_columns(df, as_list(entity))
+    attributes = require_columns(df, attributes)
+    (h,) = fresh_names(df, ["h"])
+    known = F.lit(True)
+    for e in entity:
+        known = known & col(e).isNotNull()
+    present = df.where(known)
+    hashed = present.select(*[col(e) for e in entity], F.xxhash64(*[col(a) for a in attributes]).alias(h)).distinct()
+    # Two independent hashes of each combination make set collisions negligible.
+    hashed = hashed.withColumn("__h2", F.xxhash64(F.col(h), F.lit("second")))
+    sets = hashed.groupBy(*[col(e) for e in entity]).agg(
+        F.sum(F.col(h).cast("decimal(38,0)")).alias("__s1"),
+        F.sum(F.col("__h2").cast("decimal(38,0)")).alias("__s2"),
+        F.count(F.lit(1)).alias("combinations"),
+    )
+    shared = sets.groupBy("__s1", "__s2", "combinations").agg(F.count(F.lit(1)).alias("sharing"))
+    out = sets.join(shared, ["__s1", "__s2", "combinations"], "inner")
+    return out.select(*[col(e) for e in entity], "combinations", "sharing",
+                      (F.col("sharing") == 1).cast("int").alias("unique"))
+
+
 # ------------------------------------------------------------ row-level models
 
 

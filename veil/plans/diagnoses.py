@@ -44,3 +44,37 @@ SELECT mcdp_cd, codv_cd, care_month, count(DISTINCT mdrp_no) AS visit_count, cou
        CAST(count(DISTINCT mdrp_no) >= 5 AS INTEGER) AS k_anonymity
 FROM b GROUP BY mcdp_cd, codv_cd, care_month
 """
+
+
+def patient_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of patients whose set of (department band, visit kind, care year) is unique.
+
+    Each patient's lines are generalized as they would be released; a patient
+    whose set of combinations no other patient has can be re-identified from
+    the release even when every line is in a large class. One row: patients,
+    unique patients and their share.
+    """
+    df = read_table(spark, folder, "diagnoses").select("ptno", "mcdp_cd", "codv_cd", "mdcr_dt")
+    df = generalize.bin_fixed_width(df, "mcdp_cd", 100000, 400000, 100000)
+    df = df.withColumn("care_year", F.year("mdcr_dt"))
+    per_patient = privacy.set_uniqueness(df, "ptno", ["mcdp_cd", "codv_cd", "care_year"])
+    return per_patient.agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.sum("unique").cast("bigint").alias("unique_patients"),
+        (F.sum("unique") / F.count(F.lit(1))).alias("unique_share"),
+    )
+
+
+PATIENT_UNIQUENESS_SQL = """
+WITH b AS (SELECT DISTINCT ptno,
+                  CASE WHEN mcdp_cd < 100000 THEN '<100000' WHEN mcdp_cd >= 400000 THEN '>=400000'
+                       ELSE '[' || CAST(100000 + 100000 * floor((mcdp_cd - 100000) / 100000) AS BIGINT) || '~'
+                            || CAST(200000 + 100000 * floor((mcdp_cd - 100000) / 100000) AS BIGINT) || ')' END
+                      || '|' || codv_cd || '|' || year(mdcr_dt) AS combo
+           FROM diagnoses WHERE ptno IS NOT NULL),
+     s AS (SELECT ptno, list_sort(list(combo)) AS combos FROM b GROUP BY ptno),
+     c AS (SELECT combos, count(*) AS sharing FROM s GROUP BY combos)
+SELECT count(*) AS patients, CAST(sum(CASE WHEN c.sharing = 1 THEN 1 ELSE 0 END) AS BIGINT) AS unique_patients,
+       sum(CASE WHEN c.sharing = 1 THEN 1 ELSE 0 END) / count(*) AS unique_share
+FROM s JOIN c USING (combos)
+"""
