@@ -11,6 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType
 
 
 def quote(name: str) -> str:
@@ -89,13 +90,11 @@ def null_safe_on(left_names: Sequence[str], right_names: Sequence[str]) -> Colum
 
 
 def is_integral_type(df: DataFrame, name: str) -> bool:
-    return df.schema[name].dataType.typeName() in ("byte", "short", "integer", "long")
+    return isinstance(df.schema[name].dataType, IntegralType)
 
 
 def is_numeric_type(df: DataFrame, name: str) -> bool:
-    return df.schema[name].dataType.typeName() in (
-        "byte", "short", "integer", "long", "float", "double", "decimal",
-    ) or df.schema[name].dataType.typeName().startswith("decimal")
+    return isinstance(df.schema[name].dataType, NumericType)
 
 
 # Spellings of SQL NULL accepted wherever a user passes a value as text.
