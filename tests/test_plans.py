@@ -51,3 +51,40 @@ def test_statistics_are_subqueries_not_driver_values(spark, sf0001):
 
     plan = statistics.member_ages_mean(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "scalar-subquery" in plan.lower() or "subquery" in plan.lower()
+
+
+def test_hot_class_join_back_is_split_by_adaptive_execution(spark):
+    from pyspark.sql import functions as F
+
+    from veil.operators import privacy
+
+    # One class holds a third of the rows; broadcasts are off so the join back shuffles.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = spark.range(300000).select(
+            F.col("id"),
+            F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 5000).cast("string")).alias("q"),
+        )
+        out = privacy.k_anonymity(df, ["q"], 5)
+        rows = out.collect()
+        assert len(rows) == 300000
+        assert {r["class_size"] for r in rows if r["q"] == "hot"} == {100000}
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "skew=true" in plan
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
