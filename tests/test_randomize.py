@@ -73,3 +73,15 @@ def test_permutation_does_not_depend_on_partition_settings(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_permute_with_repeated_keys_spreads_copies(spark):
+    # A key repeated on a third of the rows: copies are numbered, so they do not share a bucket.
+    data = [(0 if i % 3 == 0 else i, float(i)) for i in range(600)]
+    df = spark.createDataFrame(data, "k long, v double")
+    out = randomize.permute_column(df, "v", "k", seed=2, unique_key=False)
+    assert out.columns == ["k", "v"]
+    assert Counter(r["v"] for r in out.collect()) == Counter(v for _, v in data)
+    assert Counter(r["k"] for r in out.collect()) == Counter(k for k, _ in data)
+    again = randomize.permute_column(df.repartition(5), "v", "k", seed=2, unique_key=False)
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, out.collect()))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from veil.functions import numeric, text
 from veil.functions.columns import (
@@ -23,6 +24,7 @@ from veil.functions.columns import (
     replace_column,
     require_columns,
 )
+from veil.operators.prepare import group_row_number
 from veil.operators.ranking import with_hash_position
 
 
@@ -49,7 +51,12 @@ def _draw(seed, purpose: str, column: str, key: list[str]):
 
 
 def permute_column(
-    df: DataFrame, column: str, key: str | Sequence[str], seed=0, group: str | Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    key: str | Sequence[str],
+    seed=0,
+    group: str | Sequence[str] = (),
+    unique_key: bool = True,
 ) -> DataFrame:
     """Shuffle one column's values across rows (or within each ``group``), repeatably.
 
@@ -57,8 +64,10 @@ def permute_column(
     the order of another; row number i receives value number i. Both numberings
     are distributed over hash buckets (see :mod:`veil.operators.ranking`), and
     the final equi-join on (group, number) spreads evenly because the numbers
-    are unique. The key should be unique: identical keys tie, and tied rows
-    share one bucket. Row count,
+    are unique. With ``unique_key=False`` the copies of each key are numbered
+    first (skew-safe, see :func:`veil.operators.prepare.group_row_number`) and the
+    number joins the key, so even a key repeated across a third of the table is
+    spread over all buckets. Row count,
     type and the multiset of values, NULLs included, are kept per group. Output
     row order is not promised.
     """
@@ -67,6 +76,14 @@ def permute_column(
     require_columns(df, column)
     if column in key or column in group:
         raise ValueError("the shuffled column cannot be part of the key or group")
+    if not unique_key:
+        (copy,) = fresh_names(df, ["copy"])
+        # Copies are numbered in the order of all their values, so only fully
+        # identical rows tie, and those are interchangeable.
+        orderable = [f.name for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+        numbered = group_row_number(df, key, [col(c).asc() for c in orderable], output=copy)
+        shuffled = permute_column(numbered, column, [*key, copy], seed, group, unique_key=True)
+        return shuffled.select(*[col(c) for c in df.columns])
     hr, hv, pos, val, pos2 = fresh_names(df, ["hr", "hv", "pos", "val", "pos2"])
     gk = fresh_names(list(df.columns) + [hr, hv, pos, val, pos2], [f"g{i}" for i in range(len(group))])
     kk = fresh_names(list(df.columns) + [hr, hv, pos, val, pos2] + gk, [f"k{i}" for i in range(len(key))])

@@ -40,7 +40,8 @@ def diagnoses_release_steps(seed=RELEASE_SEED) -> list:
         partial(generalize.categorize_text, column="scin_korn_nm2", rules=SKIN_RULES),
         partial(randomize.random_string, column="scin_cd", key="dx_id", seed=seed),
         partial(randomize.perturb_constant, column="adms_mcdp_cd", operation="*", value=2),
-        partial(randomize.permute_column, column="scin_nm", key="dx_id", seed=seed),
+        # Line ids repeat for copied lines, so copies are numbered before the shuffle.
+        partial(randomize.permute_column, column="scin_nm", key="dx_id", seed=seed, unique_key=False),
     ]
 
 
