@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from veil.llm import decontamination, packing, token_files
+from veil.llm import decontamination, ngram_join, packing, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in sequences of 1024 tokens."""
     return packing.pack(packing.token_pieces(_table(spark, folder, "documents"), tokenizer_file()))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of each document and the number of documents it is linked with."""
+    return ngram_join.near_duplicates(_table(spark, folder, "documents")).drop("text_key")
