@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from veil.llm import decontamination, ngram_join, packing, token_files
+from veil.llm import decontamination, ngram_join, packing, substring_dedup, token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +40,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of each document and the number of documents it is linked with."""
     return ngram_join.near_duplicates(_table(spark, folder, "documents")).drop("text_key")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left in each document once passages of earlier documents are removed, as a digest."""
+    cut = substring_dedup.without_repeated_passages(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
