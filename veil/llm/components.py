@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +54,12 @@ class LocalLinks:
             labels = np.unique(np.append(self.label[others], self.label[row]))
             if len(labels) > 1:
                 self.label[np.isin(self.label, labels)] = labels[0]
+
+    def table(self, keys: pa.Array) -> pa.Table:
+        """`key`, its `links`, and as `hub` the least key of its component in this task."""
+        order = np.array(sorted(range(len(keys)), key=keys.to_pylist().__getitem__))
+        rank = np.empty(len(keys), dtype=np.int64)
+        rank[order] = np.arange(len(keys))
+        least = np.full(len(keys), len(keys))
+        np.minimum.at(least, self.label, rank)
+        return pa.table({"key": keys, "links": self.links, "hub": keys.take(pa.array(order[least[self.label]]))})

@@ -135,14 +135,7 @@ def _compare(n: int, similarity: float):
                 if split:
                     shared[:split] = 0
                 links.add(k, np.flatnonzero((shared > 0) & (shared >= similarity * (sizes + sizes[k] - shared) - 1e-9)))
-        keys = table["text_key"].combine_chunks()
-        # the least key of each local component stands for it
-        order = np.array(sorted(range(seen), key=lambda i: keys[i].as_py()))
-        rank = np.empty(seen, dtype=np.int64)
-        rank[order] = np.arange(seen)
-        least = np.full(seen, seen)
-        np.minimum.at(least, links.label, rank)
-        return pa.table({"text_key": keys, "links": links.links, "hub": keys.take(pa.array(order[least[links.label]]))})
+        return links.table(table["text_key"].combine_chunks())
 
     return compare
 
@@ -186,10 +179,10 @@ def near_duplicates(
     compared = materialize(
         paired.dropDuplicates(["component", "low", "high", "text_key"])
         .groupBy("component", "low", "high")
-        .applyInArrow(_compare(n, similarity), "text_key binary, links long, hub binary")
+        .applyInArrow(_compare(n, similarity), "key binary, links long, hub binary")
     )
-    linked = compared.groupBy("text_key").agg(F.sum("links").alias("links")).where("links > 0")
-    classes = connected_components(compared.select(F.col("text_key").alias("a"), F.col("hub").alias("b")))
+    linked = compared.groupBy(F.col("key").alias("text_key")).agg(F.sum("links").alias("links")).where("links > 0")
+    classes = connected_components(compared.select(F.col("key").alias("a"), F.col("hub").alias("b")))
     classes = classes.withColumnRenamed("node", "text_key").join(distinct.select("text_key", "least_id"), "text_key")
     least = classes.groupBy("component").agg(F.min("least_id").alias("class_id"))
     classes = classes.join(least, "component").join(linked, "text_key").select("text_key", "class_id", "links")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.llm import decontamination, ngram_join, packing, substring_dedup, token_files
+from veil.llm import decontamination, ngram_join, packing, substring_dedup, token_files, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words left in each document once passages of earlier documents are removed, as a digest."""
     cut = substring_dedup.without_repeated_passages(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links, linked group and verdict of each embedding at a cosine similarity of 0.95."""
+    return vector_dedup.linked_vectors(_table(spark, folder, "embeddings"))
