@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.llm import decontamination, ngram_join, packing, substring_dedup, token_files, vector_dedup
+from veil.llm import decontamination, ngram_join, packing, substring_dedup, token_files, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links, linked group and verdict of each embedding at a cosine similarity of 0.95."""
     return vector_dedup.linked_vectors(_table(spark, folder, "embeddings"))
+
+
+def held_out(doc_id: str = "doc_id") -> F.Column:
+    """A fifth of the documents, by the checksum of their id, whose labels are never learnt from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document from a network trained on the labels that aren't held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    network = toxicity.train_on(documents, _table(spark, folder, "labels").where(~held_out()))
+    scored = toxicity.toxicity(documents, network)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
