@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.llm import decontamination, ngram_join, packing, substring_dedup, token_files, toxicity, vector_dedup
+from veil.llm import decontamination, html_text, ngram_join, packing, substring_dedup, token_files, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     network = toxicity.train_on(documents, _table(spark, folder, "labels").where(~held_out()))
     scored = toxicity.toxicity(documents, network)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page and its length."""
+    return html_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
