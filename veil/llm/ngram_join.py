@@ -152,11 +152,12 @@ def near_duplicates(
     block_texts: int = BLOCK_TEXTS,
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """`doc_id`, `text_key`, `class_id` and `n_links` for each document.
+    """`doc_id`, `class_id`, `n_links`, `text_key` and `class_key` for each document.
 
     `n_links` counts the other documents that are similar enough, copies
     included; `class_id` is the smallest id that can be reached by links.
-    `text_key` is a digest of the text.
+    `text_key` is a digest of the text; `class_key` names the class whatever the
+    ids, and is null for texts without words.
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.unhex(F.md5(F.col(text).cast("string"))).alias("text_key"), F.col(text).cast("string").alias("text"))
     signed = materialize(_signatures(texts, n, trees, prefix_depth(trees, depth, similarity, recall)))
@@ -185,9 +186,29 @@ def near_duplicates(
     classes = connected_components(compared.select(F.col("key").alias("a"), F.col("hub").alias("b")))
     classes = classes.withColumnRenamed("node", "text_key").join(distinct.select("text_key", "least_id"), "text_key")
     least = classes.groupBy("component").agg(F.min("least_id").alias("class_id"))
-    classes = classes.join(least, "component").join(linked, "text_key").select("text_key", "class_id", "links")
+    classes = classes.join(least, "component").join(linked, "text_key").select("text_key", "class_id", "links", "component")
     found = distinct.select("text_key", "copies", "least_id").join(classes, "text_key", "left")
     own = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.coalesce("class_id", "least_id"))
     return signed.select("doc_id", "text_key").join(found, "text_key", "left").select(
-        F.col("doc_id").alias(doc_id), "text_key", own.alias("class_id"), F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links")
+        F.col("doc_id").alias(doc_id),
+        own.alias("class_id"),
+        F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
+        "text_key",
+        F.when(F.col("copies").isNotNull(), F.coalesce("component", "text_key")).alias("class_key"),
     )
+
+
+def one_of_each_class(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """The documents, all columns kept, with one left of each near-duplicate class: the one with the smallest id.
+
+    Texts without words all stay. `settings` go to `near_duplicates`.
+    """
+    found = near_duplicates(documents, doc_id, text, **settings).where("class_key is not null")
+    first = F.min(F.struct(F.col(doc_id).isNull(), F.col(doc_id).alias("id"), "text_key")).alias("first")
+    first = found.groupBy("class_key").agg(first).select("first.id", "first.text_key", F.lit(True).alias("first"))
+    body = F.col(f"`{text}`").cast("string")
+    has_words = F.coalesce(body.rlike(r"[^ \t-\r]"), F.lit(False))
+    row = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")
+    rows = documents.select(row, F.col(f"`{doc_id}`").alias("own_id"), F.unhex(F.md5(body)).alias("own_key"), has_words.alias("has_words"))
+    kept = rows.where("has_words").join(first, (rows.own_key == first.text_key) & rows.own_id.eqNullSafe(first.id), "left_semi")
+    return kept.dropDuplicates(["own_key", "own_id"]).select("row.*").union(rows.where("not has_words").select("row.*"))

@@ -96,12 +96,11 @@ def token_pieces(
     end_id: int = 2,
     doc_id: str = "doc_id",
     text: str = "text",
-    with_tokens: bool = False,
 ) -> DataFrame:
-    """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32` and, if asked for, `tokens`."""
+    """One row per piece: `doc_id`, `piece`, `start`, `length` and `ids_crc32`."""
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     end = np.array([end_id], dtype="<u4").tobytes()
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["tokens"] * with_tokens
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text = encoder(tokenizer_file).encode
@@ -116,19 +115,15 @@ def token_pieces(
                     for piece, to in enumerate(range(first, n + 1, capacity)):
                         start = max(0, to - capacity) if piece else 0
                         part = ids[4 * start : 4 * to]
-                        values = [row, piece, start, to - start, zlib.crc32(part), part]
-                        for column, value in zip(out, values, strict=False):
+                        values = [row, piece, start, to - start, zlib.crc32(part)]
+                        for column, value in zip(out, values, strict=True):
                             column.append(value)
                 columns = [batch.column(0).take(pa.array(out[0], pa.int64())), pa.array(out[1], pa.int32())]
-                columns += [pa.array(x, pa.int64()) for x in out[2:5]]
-                if with_tokens:
-                    bounds = np.cumsum([0] + out[3]).astype(np.int32)
-                    columns.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(out[5]), dtype=np.int32))))
+                columns += [pa.array(x, pa.int64()) for x in out[2:]]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", tokens array<int>" * with_tokens
-    return rows.mapInArrow(cut, schema)
+    return rows.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", group_pieces: int = GROUP_PIECES) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.llm import decontamination, html_text, ngram_join, packing, substring_dedup, token_files, toxicity, vector_dedup
+from veil.llm import decontamination, html_text, ngram_join, packing, personal_data, secret_scan, substring_dedup, token_files, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,7 +39,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of each document and the number of documents it is linked with."""
-    return ngram_join.near_duplicates(_table(spark, folder, "documents")).drop("text_key")
+    return ngram_join.near_duplicates(_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,32 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page and its length."""
     return html_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the strict formats, and all spans."""
+    documents = _table(spark, folder, "documents")
+    found = personal_data.personal_data(documents, personal_data.train_judge(documents))
+    strict = F.filter("found", lambda s: s.strict)
+
+    def number(kind: str) -> F.Column:
+        return F.size(F.filter(strict, lambda s: s.kind == kind)).cast("long")
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *[number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret in the documents: where it starts, how long it is and how sure the forest is."""
+    documents = _table(spark, folder, "documents")
+    found = secret_scan.secrets(documents, secret_scan.train_on(documents))
+    # the outer form keeps the planner from computing the secrets twice, once to skip empty lists
+    each = found.select("doc_id", F.explode_outer("secrets").alias("s")).where("s is not null")
+    return each.select("doc_id", "s.start", "s.length", "s.score", F.sha2("s.secret", 256).alias("secret_sha256"))
