@@ -125,15 +125,15 @@ def _compare(n: int, similarity: float):
         place[order] = np.arange(len(order))
 
         links = LocalLinks(table["copies"].to_numpy())
-        split = int(np.searchsorted(np.sort(table["block"].to_numpy()), high)) if low != high else 0
-        for k in range(split or seen):
+        # with two blocks, only texts of the first are compared, and only with those of the second
+        split = int(np.count_nonzero(table["block"].to_numpy() == low)) if low != high else 0
+        for k in range(seen if low == high else split):
             after = place[first[k] : first[k + 1]] + 1  # later texts with the same n-gram stand behind
             to = begin[gram[first[k] : first[k + 1]] + 1]
             some = after < to
             if some.any():
                 shared = np.bincount(np.concatenate([holders[i:j] for i, j in zip(after[some], to[some], strict=True)]), minlength=seen)
-                if split:
-                    shared[:split] = 0
+                shared[:split] = 0
                 links.add(k, np.flatnonzero((shared > 0) & (shared >= similarity * (sizes + sizes[k] - shared) - 1e-9)))
         return links.table(table["text_key"].combine_chunks())
 

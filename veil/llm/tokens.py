@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 from array import array
 
-#: Distinct words remembered in each Python process (about 200 MB when full); others are encoded again.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words remembered in each Python process (about 150 MB when full); others are encoded again.
+REMEMBERED_WORDS = 600_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 _SPACE_BEFORE_OTHER = re.compile(r" (?:\s|\Z)")

@@ -97,9 +97,11 @@ def _compare(similarity: float, bits: int, tables: int):
         least = ((similarity - error) * factor - 1e-5).astype(np.float32)
         turned = turned.astype(np.float32)
         links = LocalLinks(table["copies"].to_numpy())
-        split = int(np.searchsorted(block, high)) if low != high else 0
-        for at in range(0, split or n, 256):
-            rows = slice(at, min(at + 256, split or n))
+        # with two blocks, only vectors of the first are compared, and only with those of the second
+        split = int(np.count_nonzero(block == low)) if low != high else 0
+        compared = n if low == high else split
+        for at in range(0, compared, 256):
+            rows = slice(at, min(at + 256, compared))
             maybe = turned[rows] @ codes.T >= least
             for k, others in enumerate(maybe, at):
                 to = np.flatnonzero(others[max(k + 1, split) :]) + max(k + 1, split)
