@@ -154,7 +154,15 @@ def test_distinct_by_against_brute_force(spark):
 def test_group_row_number_splits_hot_groups(spark):
     df = _random_rows(spark)
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(F.col("v").desc(), "id")))
-    for limit in (50, 10_000):
-        got = prepare.group_row_number(df, "g", [F.col("v").desc(), F.col("id").asc()], output="rn",
-                                       hot_group_rows=limit)
-        assert sorted(got.collect()) == sorted(want.withColumn("rn", F.col("rn").cast("int")).collect())
+    got = prepare.group_row_number(df, "g", [F.col("v").desc(), F.col("id").asc()], output="rn")
+    assert sorted(got.collect()) == sorted(want.withColumn("rn", F.col("rn").cast("int")).collect())
+
+
+def test_identical_rows_are_split_and_numbered(spark):
+    from veil.operators.ranking import _sorted_with_ids
+
+    df = spark.range(9000).select(F.lit("same").alias("g"), F.lit(1).alias("v"))
+    sizes = _sorted_with_ids(df, [F.col("v").asc()], ["g"], "pid", "mid", 6).groupBy("pid").count().collect()
+    assert len(sizes) == 6 and max(r["count"] for r in sizes) < 4500
+    got = prepare.group_row_number(df, "g", [F.col("v").asc()], output="rn")
+    assert sorted(r["rn"] for r in got.collect()) == list(range(1, 9001))

@@ -26,7 +26,7 @@ def test_csv_round_trip_with_declared_schema(spark, scratch):
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(scratch, "out")
     files.write_csv(df, path)
-    back = files.read_csv(spark, path, schema)
+    back = files.read_csv(spark, path, schema, multi_line=True)
     assert back.schema == schema
     assert sorted(back.collect(), key=repr) == sorted(df.collect(), key=repr)
 
@@ -48,6 +48,23 @@ def test_read_parquet_rejects_missing_or_retyped_columns(spark, scratch):
         tables.read_parquet(spark, path, tables.schema_of("a INT, c STRING"))
     with pytest.raises(ValueError, match="differ"):
         tables.read_parquet(spark, path, tables.schema_of("a BIGINT, b STRING"))
+    # one of several files has another type
+    spark.createDataFrame([("1", "x")], "a string, b string").write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="differ"):
+        tables.read_parquet(spark, path, ok)
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "large")
+    files.write_csv(spark.range(200_000).selectExpr("id", "repeat('x', 60) AS s").coalesce(1), path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+    try:
+        back = files.read_csv(spark, path, "id long, s string")
+        assert back.selectExpr("spark_partition_id() AS p").distinct().count() > 3
+        assert back.count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_csv_with_byte_order_mark_and_crlf(spark, scratch):

@@ -48,11 +48,11 @@ def test_class_counts_survive_restart(spark, scratch):
     os.makedirs(source)
     _arrive(spark, source, range(0, 6), 0)
     stream.run_until_done(stream.start_class_counts(spark, source, table, ck, k=5, max_files_per_trigger=1), 300)
-    first = {(r["mcdp_cd"], r["codv_cd"]): r["line_count"] for r in spark.read.parquet(table).collect()}
+    first = {(r["mcdp_cd"], r["codv_cd"]): r["line_count"] for r in stream.read_published(spark, table).collect()}
     assert sum(first.values()) == 6
     _arrive(spark, source, range(6, 20), 1)
     stream.run_until_done(stream.start_class_counts(spark, source, table, ck, k=5, max_files_per_trigger=1), 300)
-    got = spark.read.parquet(table)
+    got = stream.read_published(spark, table)
     want = _lines(spark, range(20)).groupBy("mcdp_cd", "codv_cd").agg(F.count(F.lit(1)).alias("line_count"))
     assert sorted(got.select("mcdp_cd", "codv_cd", "line_count").collect()) == sorted(want.collect())
     assert all(r["k_anonymity"] == int(r["line_count"] >= 5) for r in got.collect())
@@ -67,7 +67,7 @@ def _dated_lines(spark, items):
     return spark.createDataFrame(rows, DIAGNOSES)
 
 
-def test_months_are_published_once_final(spark, scratch):
+def test_settled_months_are_published_and_corrected(spark, scratch):
     import datetime as dt
     import time
 
@@ -80,12 +80,12 @@ def test_months_are_published_once_final(spark, scratch):
         q = stream.start_monthly_class_counts(spark, os.path.join(source, "*"), out, ck, k=2, lateness="40 days",
                                               max_files_per_trigger=1)
         stream.run_until_done(q, 300)
-        return sorted((r["care_month"], r["line_count"], r["k_anonymity"]) for r in spark.read.parquet(out).collect())
+        return sorted((r["care_month"], r["line_count"], r["k_anonymity"]) for r in stream.read_published(spark, out).collect())
 
     # Latest month end 2020-04-01, mark 2020-02-21: only January is final.
     assert run() == [(dt.date(2020, 1, 1), 2, 1)]
     time.sleep(1)
-    # A line of March and one of June arrive; a January line is now too late and is dropped.
+    # A line of March and one of June arrive, and a late one of January.
     _dated_lines(spark, [(4, mar), (5, jun), (6, jan)]).coalesce(1).write.parquet(os.path.join(source, "p1"))
-    # Latest month end 2020-07-01, mark 2020-05-22: March becomes final; January is not published again.
-    assert run() == [(dt.date(2020, 1, 1), 2, 1), (dt.date(2020, 3, 1), 2, 1)]
+    # Latest month end 2020-07-01, mark 2020-05-22: March is settled too; January's size is corrected.
+    assert run() == [(dt.date(2020, 1, 1), 3, 1), (dt.date(2020, 3, 1), 2, 1)]

@@ -108,9 +108,7 @@ def test_output_column_keeps_original(spark):
 
 
 def test_long_rule_lists_fold_the_same_way(spark):
-    from veil.functions.text import NESTED_RULE_LIMIT
-
-    words = [f"w{i}" for i in range(NESTED_RULE_LIMIT + 10)]
+    words = [f"w{i}" for i in range(300)]
     rules = [(w, f"c{i % 3}") for i, w in enumerate(words)] + [("c1", "x")]
     df = one_col(spark, [" ".join(words), "w1 w10", None])
     out = values_of(generalize.categorize_text(df, "s", rules))

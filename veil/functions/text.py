@@ -90,23 +90,16 @@ def ordered_rules(rules: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
     return list(order.items())
 
 
-# Above this many rules, the rules travel as one literal array folded with
-# ``aggregate`` instead of one nested expression per rule.
-NESTED_RULE_LIMIT = 32
-
-
 def categorize_words(c: Column, rules: Iterable[tuple[str, str]]) -> Column:
     """Replace whole words or phrases, rule after rule, on Unicode word boundaries.
 
     Each rule sees the previous rule's output, matching is case-sensitive, and
-    both sides are literal text. Long rule lists are folded over an array so
-    the expression does not grow with the number of rules.
+    both sides are literal text. The rules are folded over an array, so the
+    expression does not grow with their number.
     """
     ordered = [(r"(?U)\b" + regex_literal(old) + r"\b", replacement_literal(new)) for old, new in ordered_rules(rules)]
     out = c.cast("string")
-    if len(ordered) <= NESTED_RULE_LIMIT:
-        for pattern, repl in ordered:
-            out = F.regexp_replace(out, F.lit(pattern), F.lit(repl))
+    if not ordered:
         return out
     table = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(r).alias("r")) for p, r in ordered])
     return F.aggregate(table, out, lambda acc, rule: F.regexp_replace(acc, rule["p"], rule["r"]))

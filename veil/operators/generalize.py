@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ def top_bottom_code(df: DataFrame, column: str, ratio: float, output: str | None
         raise ValueError("ratio must be between 0 and 0.5")
     (v,) = fresh_names(df, ["v"])
     values = df.select(col(column).cast("double").cast("bigint").alias(v))
-    cut = exact_quantile_pair(values, v, ratio, 1 - ratio)
+    cut = exact_quantile_pair(values, v, ratio, 1 - Decimal(str(ratio)))
     x = F.col(v)
     # The cut-offs are projected first, so the aggregate reads them as columns.
     tails = values.select(x, F.when(x <= cut["lo"], x).alias("__low"), F.when(x >= cut["hi"], x).alias("__high"))

@@ -57,42 +57,20 @@ def row_id(df: DataFrame, output: str = "row_id", order_by: Sequence[Column] | N
     return df.withColumn(output, F.monotonically_increasing_id())
 
 
-# Groups with more rows than this are numbered by the range-split path; smaller
-# ones by one window task each.
-HOT_GROUP_ROWS = 2_000_000
-
-
 def group_row_number(
-    df: DataFrame,
-    group: str | Sequence[str],
-    order_by: Sequence[Column],
-    output: str = "row_number",
-    hot_group_rows: int = HOT_GROUP_ROWS,
+    df: DataFrame, group: str | Sequence[str], order_by: Sequence[Column], output: str = "row_number"
 ) -> DataFrame:
     """Number the rows of each group 1, 2, 3, ... in ``order_by`` order.
 
-    Group sizes come from one partially aggregated count. Groups of at most
-    ``hot_group_rows`` rows are numbered by a window, one shuffle and one task
-    per group. Larger (hot) groups are range-split over many tasks by
-    :func:`veil.operators.ranking.with_position`, so no task holds more than a
-    bounded share of any group. NULL group values form their own group.
+    Groups of every size are numbered alike, by
+    :func:`veil.operators.ranking.with_position`: rows are range-split over many
+    tasks, so no task holds more than its share of a group. NULL group values
+    form their own group.
     """
     group = require_columns(df, group)
     if output in df.columns:
         raise ValueError(f"column {output!r} already exists")
-    if hot_group_rows < 1:
-        raise ValueError("hot_group_rows must be positive")
-    cnt = fresh_name(df, "rows")
-    keys = fresh_names(list(df.columns) + [cnt], [f"g{i}" for i in range(len(group))])
-    sizes = df.groupBy(*[col(g).alias(k) for g, k in zip(group, keys)]).agg(F.count(F.lit(1)).alias(cnt))
-    hot = sizes.where(F.col(cnt) > hot_group_rows).select(*keys)
-    on = null_safe_on(group, keys)
-    cold = df.join(hot, on, "left_anti")
-    numbered = cold.withColumn(output, F.row_number().over(Window.partitionBy(*[col(g) for g in group]).orderBy(*order_by)))
-    hot_rows = df.join(hot, on, "left_semi")
-    split = with_position(hot_rows, order_by, within=group, output=output)
-    out = numbered.unionByName(split)
-    return out.withColumn(output, F.col(output).cast("int"))
+    return with_position(df, order_by, within=group, output=output).withColumn(output, F.col(output).cast("int"))
 
 
 def reformat_datetime(

@@ -26,6 +26,12 @@ DISTANCES = ("variational", "max_present")
 _DEC = "decimal(38,0)"
 
 
+def _within(num: Column, den: Column, t: float) -> Column:
+    """Whether num / den <= t, decided on integers: t is taken as an exact fraction."""
+    over, under = Decimal(str(t)).as_integer_ratio()
+    return num * F.lit(Decimal(under)).cast(_DEC) <= F.lit(Decimal(over)).cast(_DEC) * den
+
+
 def _keys(df: DataFrame, qi: Sequence[str], extra: Sequence[str] = ()) -> list[str]:
     return fresh_names(list(df.columns) + list(extra), [f"qi{i}" for i in range(len(qi))])
 
@@ -100,7 +106,6 @@ def t_classes(
     rows: DataFrame, qi, keys, sensitive: Sequence[str], t: float, distance: str, measure: str, flag: str
 ) -> DataFrame:
     """One row per class: the largest distance over sensitive columns and whether all are within t."""
-    tdec = Decimal(str(t))
     tables = [_t_one(rows, qi, keys, s, distance) for s in sensitive]
     out = None
     for i, tab in enumerate(tables):
@@ -108,7 +113,7 @@ def t_classes(
         tab = tab.select(
             *[F.col(k) for k in keys],
             (F.col("num").cast("double") / F.col("den").cast("double")).alias(d),
-            (F.col("num") <= F.lit(tdec) * F.col("den")).alias(ok),
+            _within(F.col("num"), F.col("den"), t).alias(ok),
         )
         if out is None:
             out = tab
@@ -203,10 +208,9 @@ def tn_classes(
     cells = cells.withColumn(cum, F.sum(diff).over(w))
     per_class = cells.groupBy(*[F.col(k) for k in keys], F.col(nc)).agg(F.sum(F.abs(F.col(cum))).alias("num"))
     den = F.col(nc).cast(_DEC) * total * (m - 1).cast(_DEC)
-    tdec = Decimal(str(t))
     zero = (m <= 1) | (F.col(nc) == 0)
     dist = F.when(zero, F.lit(0.0)).otherwise(F.col("num").cast("double") / den.cast("double"))
-    ok = F.when(zero, F.lit(True)).otherwise(F.col("num") <= F.lit(tdec) * den)
+    ok = F.when(zero, F.lit(True)).otherwise(_within(F.col("num"), den, t))
     return per_class.select(*[F.col(k) for k in keys], dist.alias(measure), ok.cast("int").alias(flag))
 
 
@@ -276,7 +280,9 @@ def set_uniqueness(df: DataFrame, entity: str | Sequence[str], attributes: Seque
     for e in entity:
         known = known & col(e).isNotNull()
     present = df.where(known)
-    hashed = present.select(*[col(e) for e in entity], F.xxhash64(*[col(a) for a in attributes]).alias(h)).distinct()
+    # The hash skips NULLs, so each attribute is hashed together with whether it is NULL.
+    marked = [c for a in attributes for c in (col(a).isNull(), col(a))]
+    hashed = present.select(*[col(e) for e in entity], F.xxhash64(*marked).alias(h)).distinct()
     # Two independent hashes of each combination make set collisions negligible.
     hashed = hashed.withColumn("__h2", F.xxhash64(F.col(h), F.lit("second")))
     sets = hashed.groupBy(*[col(e) for e in entity]).agg(

@@ -89,9 +89,10 @@ def with_hash_position(
 
 def _sorted_with_ids(df: DataFrame, order: Sequence[Column], within: list[str], pid: str, mid: str, partitions: int | None):
     n = partitions or _partitions(df)
-    ordered = df.repartitionByRange(n, *[col(c) for c in within], *order).sortWithinPartitions(
-        *[col(c) for c in within], *order
-    )
+    # The id comes last among the range keys, so that rows alike in all others can still be split.
+    keys = [*[col(c) for c in within], *order]
+    ordered = df.withColumn(mid, F.monotonically_increasing_id()).repartitionByRange(n, *keys, F.col(mid))
+    ordered = ordered.sortWithinPartitions(*keys)
     tagged = ordered.withColumn(pid, F.spark_partition_id()).withColumn(mid, F.monotonically_increasing_id())
     return materialize(tagged)
 

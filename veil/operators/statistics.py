@@ -38,29 +38,32 @@ def _running_counts(values: DataFrame, v: str) -> DataFrame:
     return with_running_total(counts, [F.col(v).asc()], "__n", output="__cum")
 
 
+def _reaches(cum: Column, fraction, n: Column) -> Column:
+    """Whether cum / n >= fraction, with the fraction taken exactly as written."""
+    over, under = Decimal(str(fraction)).as_integer_ratio()
+    whole = "decimal(38,0)"
+    return cum.cast(whole) * F.lit(Decimal(under)).cast(whole) >= F.lit(Decimal(over)).cast(whole) * n.cast(whole)
+
+
 def exact_quantile(values: DataFrame, v: str, fraction) -> Column:
     """The smallest value whose cumulative share of non-null rows reaches ``fraction``.
 
-    The comparison ``cum >= fraction * n`` is done in decimal arithmetic, so a
-    share of exactly 3/10 reaches 0.3. NULL when there are no values.
+    The comparison ``cum >= fraction * n`` is done on integers, so a share of
+    exactly 3/10 reaches 0.3. NULL when there are no values.
     """
-    frac = Decimal(str(fraction))
     n = values.where(F.col(v).isNotNull()).agg(F.count(F.lit(1))).scalar()
     run = _running_counts(values, v)
-    target = F.lit(frac) * n.cast("decimal(38,0)")
-    return run.where(F.col("__cum").cast("decimal(38,0)") >= target).agg(F.min(v)).scalar()
+    return run.where(_reaches(F.col("__cum"), fraction, n)).agg(F.min(v)).scalar()
 
 
 def exact_quantile_pair(values: DataFrame, v: str, low, high) -> Column:
     """Struct ``(lo, hi)`` of two exact quantiles computed from one running total."""
     n = values.where(F.col(v).isNotNull()).agg(F.count(F.lit(1))).scalar()
     run = _running_counts(values, v)
-    cum = F.col("__cum").cast("decimal(38,0)")
-    nd = n.cast("decimal(38,0)")
     return run.agg(
         F.struct(
-            F.min(F.when(cum >= F.lit(Decimal(str(low))) * nd, F.col(v))).alias("lo"),
-            F.min(F.when(cum >= F.lit(Decimal(str(high))) * nd, F.col(v))).alias("hi"),
+            F.min(F.when(_reaches(F.col("__cum"), low, n), F.col(v))).alias("lo"),
+            F.min(F.when(_reaches(F.col("__cum"), high, n), F.col(v))).alias("hi"),
         )
     ).scalar()
 

@@ -159,9 +159,8 @@ DISTINCT_DIAGNOSIS_LINES_SQL = "SELECT DISTINCT * FROM diagnoses"
 
 def first_patient_per_region_and_sex(spark: SparkSession, folder: str) -> DataFrame:
     """For each (province, sex code), the patient with the smallest patient number."""
-    df = read_table(spark, folder, "patients")
-    out = prepare.distinct_by(df, ["sido_nm", "gend_cd"], [("ptno", "asc")])
-    return out.select("sido_nm", "gend_cd", "ptno")
+    df = read_table(spark, folder, "patients").select("sido_nm", "gend_cd", "ptno")
+    return prepare.distinct_by(df, ["sido_nm", "gend_cd"], [("ptno", "asc")])
 
 
 FIRST_PATIENT_PER_REGION_AND_SEX_SQL = """

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from veil.operators import generalize, preview, privacy, suppress
+from veil.operators import generalize, preview, privacy, randomize, suppress
+from veil.plans.randomization import DEFAULT_SEED
 from veil.sources.tables import read_table
 
 PHONE_MIDDLE = [4, 5, 6, 7]
@@ -74,3 +76,21 @@ SELECT CAST(json_object('before', json_object('phone', list(b ORDER BY member_no
                         'after', json_object('phone', list(a ORDER BY member_no))) AS VARCHAR) AS result
 FROM p
 """
+
+
+def subscriber_height_shuffle_preview_json(spark: SparkSession, folder: str, n: int = 20, seed=DEFAULT_SEED) -> DataFrame:
+    """Heights shuffled within each carrier: carrier, old and new height of the first subscribers as one JSON document."""
+
+    def shuffled(df: DataFrame, out: str) -> DataFrame:
+        return randomize.permute_within_group(df.withColumn(out, F.col("height")), out, "carrier", "sub_id", seed)
+
+    df = read_table(spark, folder, "subscribers").select("sub_id", "carrier", "height")
+    return preview.preview_json(df, "height", shuffled, "sub_id", n, group="carrier", after_name="height_new")
+
+
+def subscriber_verdict_preview_json(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first subscribers that pass, and that fail, k = 5 and l = 3 over (age, sex), as one JSON document."""
+    columns = ["sub_id", "age", "sex", "membership", "carrier"]
+    df = read_table(spark, folder, "subscribers").select(*columns)
+    models = [privacy.KAnonymity(["age", "sex"], 5), privacy.LDiversity(["age", "sex"], ["membership", "carrier"], 3)]
+    return preview.preview_verdict_json(privacy.evaluate_models(df, models), "failed_model", "sub_id", columns, n)

@@ -1,15 +1,18 @@
 """Declared schemas of the extracts a de-identification job receives, and a checked reader.
 
 Reading with a declared schema keeps types from drifting between extracts (a
-code such as ``01`` stays text). Before any data is read, the file footers are
-compared with the declaration, so a missing or retyped column fails the job
-instead of silently turning into NULLs.
+code such as ``01`` stays text). Before any data is read, the merged schema of
+all file footers is compared with the declaration, so a column that is missing,
+or has another type in any file, fails the job. A column that only some of the
+files lack isn't noticed; it reads as NULL there.
 """
 
 from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -108,8 +111,14 @@ def check_schema(found: StructType, declared: StructType, where: str) -> None:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema after checking the footers against it."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    """Read Parquet with a declared schema after checking the footers of all files against it."""
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "merg" not in str(error).lower():
+            raise
+        raise ValueError(f"{path}: files differ in column types") from error
+    check_schema(found, schema, path)
     return spark.read.schema(schema).parquet(path)
 
 

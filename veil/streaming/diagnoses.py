@@ -1,6 +1,6 @@
 """Streaming de-identification of diagnosis extracts as files arrive.
 
-Two Structured Streaming jobs over a folder that receives Parquet extract
+Structured Streaming jobs over a folder that receives Parquet extract
 files, both read with the declared diagnosis schema:
 
 * ``start_pseudonymized_lines`` maps every arriving line to a pseudonymous
@@ -9,25 +9,28 @@ files, both read with the declared diagnosis schema:
   across stops and restarts.
 * ``start_class_counts`` keeps the size of every quasi-identifier class and its
   k verdict current. Counts live in Spark's checkpointed state store, so a
-  restart neither loses nor double-counts lines; after every micro-batch the
-  full class table is rewritten from that state.
-* ``start_monthly_class_counts`` publishes class sizes per month of care only
-  once the month is final. Lines arrive up to a known lateness after care; a
-  watermark on the end of the care month tells Spark when no more lines of a
-  month can come, and only then is the month appended, once.
+  restart neither loses nor double-counts lines; after every micro-batch a new
+  version of the class table is published from that state.
+* ``start_monthly_class_counts`` publishes class sizes per month of care once
+  lines of that month are hardly to be expected any more. A line that arrives
+  even later still counts: the next version holds the corrected size.
+
+Published tables are kept in versions, each in its own folder. Readers use
+``read_published``, which picks the newest complete one, so they never see a
+missing or half-written table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from veil.functions import crypto
 from veil.functions.columns import col, require_columns
-from veil.sources.files import write_parquet
 from veil.sources.tables import DIAGNOSES
 
 # Columns carried into the pseudonymous feed; names and notes are left out.
@@ -95,6 +98,28 @@ def with_k_verdict(counts: DataFrame, k: int) -> DataFrame:
     return counts.withColumn("k_anonymity", (F.col("line_count") >= k).cast("int"))
 
 
+def read_published(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
+    done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    versions = [status.getPath().getParent().toString() for status in done or []]
+    if not versions:
+        raise ValueError(f"nothing has been published at {table!r} yet")
+    return spark.read.parquet(max(versions, key=lambda v: v.rpartition("=")[2]))
+
+
+def _start_publishing(
+    counts: DataFrame, finish: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, available_now: bool, interval: str | None
+) -> StreamingQuery:
+    """After every micro-batch, write what ``finish`` makes of all counts so far as a new version."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).write.parquet(f"{table}/version={batch_id:012d}-{uuid.uuid4().hex}")
+
+    writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return _trigger(writer, available_now, interval).start()
+
+
 def start_class_counts(
     spark: SparkSession,
     source: str,
@@ -108,48 +133,31 @@ def start_class_counts(
 ) -> StreamingQuery:
     """Start keeping class sizes and k verdicts of the lines in ``source`` current in ``table``.
 
-    The class table is small next to the lines (one row per class) and is
-    rewritten whole after every micro-batch; a replayed batch after a restart
-    rewrites the same content.
+    The class table is small next to the lines (one row per class); each
+    version holds all of it. Read it with ``read_published``.
     """
     counts = class_counts(read_arriving(spark, source, max_files_per_trigger), qi)
-
-    def write_table(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(with_k_verdict(batch, k), table)
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_table)
-    )
-    return _trigger(writer, available_now, interval).start()
+    return _start_publishing(counts, lambda batch: with_k_verdict(batch, k), table, checkpoint, available_now, interval)
 
 
-# Lines are loaded at most this long after care; a month is final after it.
+# Lines are hardly ever loaded later than this after care.
 DEFAULT_LATENESS = "430 days"
 
 
-def monthly_class_counts(lines: DataFrame, qi: Sequence[str] = CLASS_COLUMNS, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Lines per (care month, class), emitted in append mode once the month is final.
+def settled_months(counts: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """The counts of months that ended at least ``lateness`` before the newest month's end.
 
-    The event time is the end of the care month, so a month is published only
-    when the watermark (latest month end seen minus ``lateness``) has passed
-    all of it. Lines later than that would be dropped by Spark; choose
-    ``lateness`` above the longest load delay.
+    Lines without a care time belong to no month.
     """
-    require_columns(lines, ["mdcr_dt", *qi])
-    month_end = F.add_months(F.trunc(col("mdcr_dt").cast("date"), "month"), 1)
-    timed = lines.withColumn("__month_end", month_end.cast("timestamp")).withWatermark("__month_end", lateness)
-    counts = timed.groupBy("__month_end", *[col(q) for q in qi]).agg(F.count(F.lit(1)).alias("line_count"))
-    return counts.select(
-        F.add_months(F.col("__month_end").cast("date"), -1).alias("care_month"), *[col(q) for q in qi], "line_count"
-    )
+    month_end = F.add_months(F.col("care_month"), 1).cast("timestamp_ntz")
+    newest = F.max(month_end).over(Window.partitionBy())  # over one row per month and class
+    return counts.withColumn("__newest", newest).where(month_end <= F.col("__newest") - F.expr(f"INTERVAL {lateness}")).drop("__newest")
 
 
 def start_monthly_class_counts(
     spark: SparkSession,
     source: str,
-    output: str,
+    table: str,
     checkpoint: str,
     k: int = 5,
     lateness: str = DEFAULT_LATENESS,
@@ -158,15 +166,17 @@ def start_monthly_class_counts(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start appending final months of class sizes with their k verdict to the Parquet folder ``output``."""
-    counts = with_k_verdict(monthly_class_counts(read_arriving(spark, source, max_files_per_trigger), qi, lateness), k)
-    writer = (
-        counts.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, available_now, interval).start()
+    """Start publishing class sizes and k verdicts of all settled care months in ``table``.
+
+    No line is dropped: months that aren't settled stay in the stream's state,
+    and a line that comes after its month was published corrects the size in the
+    next version. Read the table with ``read_published``.
+    """
+    lines = read_arriving(spark, source, max_files_per_trigger)
+    require_columns(lines, ["mdcr_dt", *qi])
+    month = F.trunc(col("mdcr_dt").cast("date"), "month").alias("care_month")
+    counts = lines.groupBy(month, *[col(q) for q in qi]).agg(F.count(F.lit(1)).alias("line_count"))
+    return _start_publishing(counts, lambda batch: with_k_verdict(settled_months(batch, lateness), k), table, checkpoint, available_now, interval)
 
 
 def run_until_done(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
