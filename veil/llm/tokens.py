@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 from array import array
 
-#: Distinct words remembered in each Python process (about 150 MB when full); others are encoded again.
-REMEMBERED_WORDS = 600_000
+#: Distinct words remembered in each Python process (about 250 MB when full); others are encoded again.
+REMEMBERED_WORDS = 1_000_000
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
-_SPACE_BEFORE_OTHER = re.compile(r" (?:\s|\Z)")
+
+
+class _NotAWord(Exception):
+    """A space was followed by white space or by nothing."""
 
 
 class _Known(dict):
@@ -20,6 +23,8 @@ class _Known(dict):
         self._encode, self._prefix = tokenizer.encode, prefix
 
     def __missing__(self, word: str) -> bytes:
+        if self._prefix and (not word or word[0].isspace()):
+            raise _NotAWord
         ids = array("I", self._encode(self._prefix + word, add_special_tokens=False).ids).tobytes()
         if len(self) < REMEMBERED_WORDS:
             self[word] = ids
@@ -44,7 +49,12 @@ class TextEncoder:
         """The text's ids as little-endian unsigned 32-bit integers; none for null or empty text."""
         if not text:
             return b""
-        pieces = _BEFORE_WORD.split(text) if _SPACE_BEFORE_OTHER.search(text) else text.split(" ")
+        try:
+            return self._joined(text.split(" "))
+        except _NotAWord:
+            return self._joined(_BEFORE_WORD.split(text))
+
+    def _joined(self, pieces: list[str]) -> bytes:
         return self._first[pieces[0]] + b"".join(map(self._rest.__getitem__, pieces[1:]))
 
 
