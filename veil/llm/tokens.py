@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 from array import array
 
-#: Distinct words remembered in each Python process (about 250 MB when full); others are encoded again.
-REMEMBERED_WORDS = 1_000_000
+#: Distinct words remembered in each Python process (about 100 MB when full); others are encoded again.
+REMEMBERED_WORDS = 400_000
+#: Bytes that mark, by hash, the words met once. Only a word met again is remembered.
+MET_ONCE = 1 << 22
 
 _BEFORE_WORD = re.compile(r" (?=\S)")
 
@@ -16,17 +18,20 @@ class _NotAWord(Exception):
 
 
 class _Known(dict):
-    """Ids of a word, as little-endian unsigned 32-bit integers, encoded when first asked for."""
+    """Ids of a word, as little-endian unsigned 32-bit integers, remembered when asked for again."""
 
     def __init__(self, tokenizer, prefix: str):
         super().__init__()
-        self._encode, self._prefix = tokenizer.encode, prefix
+        self._encode, self._prefix, self._met = tokenizer.encode, prefix, bytearray(MET_ONCE)
 
     def __missing__(self, word: str) -> bytes:
         if self._prefix and (not word or word[0].isspace()):
             raise _NotAWord
         ids = array("I", self._encode(self._prefix + word, add_special_tokens=False).ids).tobytes()
-        if len(self) < REMEMBERED_WORDS:
+        mark = hash(word) % MET_ONCE
+        if not self._met[mark]:
+            self._met[mark] = 1
+        elif len(self) < REMEMBERED_WORDS:
             self[word] = ids
         return ids
 
