@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veil.llm.memory import releasing
 from veil.llm.words import LETTERS_AND_DIGITS, Words, texts_in_chunks, words_of
 from veil.sources.checkpoints import materialize
 
@@ -133,7 +134,7 @@ def contamination(
         {"n_words": F.lit(0).cast("long"), "hit_runs": F.array().cast("array<int>"), "items": F.array().cast("array<string>")}
     )
     for k, windows in enumerate(_window_sets(benchmark, item_id, item_text, width, block_bytes)):
-        rows = (materialize(rows) if k else rows).mapInArrow(_block_scanner(windows), schema)
+        rows = (materialize(rows) if k else rows).mapInArrow(releasing(_block_scanner(windows)), schema)
     return rows.select(F.col("id").alias(doc_id), "n_words", "hit_runs", "items")
 
 

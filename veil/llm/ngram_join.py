@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veil.llm.components import LocalLinks, connected_components
+from veil.llm.memory import releasing
 from veil.llm.words import BETWEEN_SPACES, Words, texts_in_chunks, words_of
 from veil.sources.checkpoints import materialize
 
@@ -92,7 +93,7 @@ def _signatures(texts: DataFrame, n: int, trees: int, depth: int) -> DataFrame:
                 )
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"doc_id {id_type}, text_key binary, n_words long, prefixes array<long>")
+    return texts.mapInArrow(releasing(sign), f"doc_id {id_type}, text_key binary, n_words long, prefixes array<long>")
 
 
 def _meetings(texts: DataFrame) -> DataFrame:

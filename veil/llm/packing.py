@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from veil.llm.memory import releasing
 from veil.llm.tokens import encoder
 from veil.sources.checkpoints import materialize
 
@@ -123,7 +124,7 @@ def token_pieces(
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
+    return rows.mapInArrow(releasing(cut), f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
 def pack(pieces: DataFrame, capacity: int = 1024, length: str = "length", group_pieces: int = GROUP_PIECES) -> DataFrame:
