@@ -117,6 +117,23 @@ def test_evaluate_models_second_model_sees_survivors_only(spark):
     assert by_id(out, "failed_model") == {1: ("L",), 2: ("L",), 3: ("L",), 4: ("K",)}
 
 
+def test_evaluate_models_numeric_closeness_on_survivors(spark):
+    # Class D is too small and fails first; its large values must not move the buckets or the table's shares.
+    rows = [(v, "ABC"[(v - 1) // 3], float(v)) for v in range(1, 10)] + [(10, "D", 99.0), (11, "A", None)]
+    df = spark.createDataFrame(rows * 2, "id int, q string, w double")
+    models = [privacy.KAnonymity(["q"], 3), privacy.NumericTCloseness(["q"], "w", 0.4, buckets=3)]
+    out = privacy.evaluate_models(df, models)
+    assert out.count() == len(rows) * 2
+    assert {(r["q"], r["failed_model"]) for r in out.collect()} == {("A", "T"), ("B", None), ("C", "T"), ("D", "K")}
+
+
+def test_evaluate_models_joins_the_rows_once(spark):
+    df = spark.createDataFrame([(1, "x", "p"), (2, None, "p")], "id int, q string, s string")
+    models = [privacy.KAnonymity(["q"], 1), privacy.LDiversity(["q"], ["s"], 1), privacy.TCloseness(["q"], ["s"], 0.5)]
+    plan = privacy.evaluate_models(df, models)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("id#" in line and "LogicalRDD" in line for line in plan.splitlines()) == 1
+
+
 def test_verdict_json_preview(spark):
     import json
 

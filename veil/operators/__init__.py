@@ -30,6 +30,7 @@ from veil.operators.preview import preview_before_after, preview_json, preview_v
 from veil.operators.privacy import (
     KAnonymity,
     LDiversity,
+    NumericTCloseness,
     TCloseness,
     bucketize_distinct,
     class_size_profile,

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veil.functions.columns import as_list, col, fresh_names, is_numeric_type, null_safe_on, require_columns
@@ -43,11 +43,16 @@ def _join_back(df: DataFrame, classes: DataFrame, qi: Sequence[str], keys: Seque
 
 
 # ---------------------------------------------------------------- class tables
+# ``weight`` names a column with the number of rows that each row stands for; by default each is one.
 
 
-def k_classes(rows: DataFrame, qi: Sequence[str], keys: Sequence[str], size: str) -> DataFrame:
+def _row_count(weight: str | None) -> Column:
+    return F.sum(col(weight)) if weight else F.count(F.lit(1))
+
+
+def k_classes(rows: DataFrame, qi: Sequence[str], keys: Sequence[str], size: str, weight: str | None = None) -> DataFrame:
     """One row per class: the QI values (as ``keys``) and the class size."""
-    return rows.groupBy(*[col(q).alias(k) for q, k in zip(qi, keys)]).agg(F.count(F.lit(1)).alias(size))
+    return rows.groupBy(*[col(q).alias(k) for q, k in zip(qi, keys)]).agg(_row_count(weight).alias(size))
 
 
 def l_classes(rows: DataFrame, qi: Sequence[str], keys: Sequence[str], sensitive: Sequence[str], measure: str) -> DataFrame:
@@ -57,7 +62,7 @@ def l_classes(rows: DataFrame, qi: Sequence[str], keys: Sequence[str], sensitive
     return rows.groupBy(*[col(q).alias(k) for q, k in zip(qi, keys)]).agg(least.cast("bigint").alias(measure))
 
 
-def _t_one(rows: DataFrame, qi, keys, s: str, distance: str) -> DataFrame:
+def _t_one(rows: DataFrame, qi, keys, s: str, distance: str, weight: str | None = None) -> DataFrame:
     """Per class: numerator and denominator of the distance for sensitive column ``s``.
 
     With c_v the class's rows holding v, c the class size, T_v the table's rows
@@ -72,7 +77,7 @@ def _t_one(rows: DataFrame, qi, keys, s: str, distance: str) -> DataFrame:
     # rows; it is written once so the four tables below do not each rescan the input.
     counts = materialize(
         rows.groupBy(*[col(q).alias(k) for q, k in zip(qi, keys)], col(s).alias(sv)).agg(
-            F.count(F.lit(1)).alias(cv)
+            _row_count(weight).alias(cv)
         )
     )
     total = counts.agg(F.sum(cv)).scalar().cast(_DEC)
@@ -103,10 +108,11 @@ def _t_one(rows: DataFrame, qi, keys, s: str, distance: str) -> DataFrame:
 
 
 def t_classes(
-    rows: DataFrame, qi, keys, sensitive: Sequence[str], t: float, distance: str, measure: str, flag: str
+    rows: DataFrame, qi, keys, sensitive: Sequence[str], t: float, distance: str, measure: str, flag: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per class: the largest distance over sensitive columns and whether all are within t."""
-    tables = [_t_one(rows, qi, keys, s, distance) for s in sensitive]
+    tables = [_t_one(rows, qi, keys, s, distance, weight) for s in sensitive]
     out = None
     for i, tab in enumerate(tables):
         d, ok = f"__d{i}", f"__ok{i}"
@@ -172,46 +178,42 @@ def bucketize_distinct(df: DataFrame, column: str, buckets: int = 10, output: st
 
 
 def tn_classes(
-    rows: DataFrame, qi, keys, sensitive: str, t: float, buckets: int, measure: str, flag: str
+    rows: DataFrame, qi, keys, sensitive: str, t: float, buckets: int, measure: str, flag: str,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per class: the ordered (earth mover's) distance over buckets of a numeric column.
 
     For class shares p_j and table shares q_j of the non-null rows per bucket,
     distance = sum_i |sum_{j<=i} (p_j - q_j)| / (m - 1), or 0 when m is 1 or the
-    class has no non-null value. Computed exactly from integer counts; each
-    class's running sum covers only its m buckets.
+    class has no non-null value. Computed exactly from integer counts: one
+    aggregate gives each class its rows up to each bucket.
     """
-    b, cb, nc, qb, cum, j = fresh_names(list(rows.columns) + list(keys), ["b", "cb", "nc", "qb", "cum", "j"])
+    value, cut, bucket, size, upto, table = fresh_names(
+        list(rows.columns) + list(keys), ["value", "cut", "bucket", "size", "upto", "table"]
+    )
     cuts, m = bucket_cuts(rows, sensitive, buckets)
-    s = col(sensitive)
-    with_cuts = rows.select(*[col(q).alias(k) for q, k in zip(qi, keys)], s.alias(cum), cuts.alias(j))
-    binned = with_cuts.select(*[F.col(k) for k in keys],
-                              F.when(F.col(cum).isNotNull(), F.size(F.filter(F.col(j), lambda x: x <= F.col(cum)))).alias(b))
-    # One aggregate over the rows: counts per (class, bucket), NULL bucket included.
-    # Everything below reads this small table, written once.
-    counts = materialize(binned.groupBy(*[F.col(k) for k in keys], F.col(b)).agg(F.count(F.lit(1)).alias(cb)))
-    present = counts.where(F.col(b).isNotNull())
-    total = present.agg(F.sum(cb)).scalar().cast(_DEC)
-    classes = counts.groupBy(*[F.col(k) for k in keys]).agg(
-        F.coalesce(F.sum(F.when(F.col(b).isNotNull(), F.col(cb))), F.lit(0)).alias(nc)
+    own = [F.col(k) for k in keys]
+    stands_for = col(weight) if weight else F.lit(1)
+    # The cut array is projected first: a subquery cannot sit inside a lambda.
+    with_cuts = rows.select(
+        *[col(q).alias(k) for q, k in zip(qi, keys)], col(sensitive).alias(value), stands_for.alias(size), cuts.alias(cut)
     )
-    table_bucket = present.groupBy(F.col(b).alias(j)).agg(F.sum(cb).alias(qb))
-    # m rows per class: the bucket grid, m bounded by the ``buckets`` argument.
-    grid = classes.select(*[F.col(k) for k in keys], F.col(nc), F.explode(F.sequence(F.lit(0), m - 1)).alias(j))
-    gk = fresh_names(list(keys) + [b, cb, nc, qb, cum, j], [f"k{i}" for i in range(len(keys))])
-    pb = present.select(*[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(b), F.col(cb))
-    cells = grid.join(pb, null_safe_on(keys, gk) & (F.col(j) == F.col(b)), "left").drop(*gk, b)
-    # At most ``buckets`` rows: bounded before running.
-    cells = cells.join(F.broadcast(table_bucket), j, "left")
-    diff = F.coalesce(F.col(cb), F.lit(0)).cast(_DEC) * total - F.coalesce(F.col(qb), F.lit(0)).cast(_DEC) * F.col(nc).cast(_DEC)
-    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(j).rowsBetween(Window.unboundedPreceding, 0)
-    cells = cells.withColumn(cum, F.sum(diff).over(w))
-    per_class = cells.groupBy(*[F.col(k) for k in keys], F.col(nc)).agg(F.sum(F.abs(F.col(cum))).alias("num"))
-    den = F.col(nc).cast(_DEC) * total * (m - 1).cast(_DEC)
-    zero = (m <= 1) | (F.col(nc) == 0)
-    dist = F.when(zero, F.lit(0.0)).otherwise(F.col("num").cast("double") / den.cast("double"))
-    ok = F.when(zero, F.lit(True)).otherwise(_within(F.col("num"), den, t))
-    return per_class.select(*[F.col(k) for k in keys], dist.alias(measure), ok.cast("int").alias(flag))
+    below = F.size(F.filter(F.col(cut), lambda x: x <= F.col(value)))
+    binned = with_cuts.select(*own, F.when(F.col(value).isNotNull(), below).alias(bucket), F.col(size))
+    counts = [F.coalesce(F.sum(F.when(F.col(bucket) <= i, F.col(size))), F.lit(0)) for i in range(buckets)]
+    classes = materialize(binned.groupBy(*own).agg(F.array(*counts).alias(upto)))
+    # Buckets from m on are empty, so both running shares are 1 there and add nothing.
+    totals = classes.agg(F.array(*[F.sum(F.col(upto)[i]) for i in range(buckets)]).alias(table)).scalar()
+    classes = classes.withColumn(table, totals)
+    held, total = F.col(upto)[buckets - 1].cast(_DEC), F.col(table)[buckets - 1].cast(_DEC)
+    num = F.lit(0).cast(_DEC)
+    for i in range(buckets - 1):
+        num = num + F.abs(F.col(upto)[i].cast(_DEC) * total - F.col(table)[i].cast(_DEC) * held)
+    den = held * total * (m - 1).cast(_DEC)
+    zero = (m <= 1) | (held == 0)
+    dist = F.when(zero, F.lit(0.0)).otherwise(num.cast("double") / den.cast("double"))
+    ok = F.when(zero, F.lit(True)).otherwise(_within(num, den, t))
+    return classes.select(*own, dist.alias(measure), ok.cast("int").alias(flag))
 
 
 def class_sizes(
@@ -436,18 +438,30 @@ class TCloseness:
     code: str = field(default="T")
 
 
-def _class_pass(model, rows: DataFrame, keys: list[str], flag: str) -> DataFrame:
-    qi = list(model.qi)
+@dataclass(frozen=True)
+class NumericTCloseness:
+    """t-closeness of the numeric column ``sensitive`` within ``qi`` classes, over ``buckets`` of its values."""
+
+    qi: Sequence[str]
+    sensitive: str
+    t: float
+    buckets: int = 10
+    code: str = field(default="T")
+
+
+def _class_pass(model, rows: DataFrame, qi: list[str], sensitive: list[str], keys: list[str], flag: str, weight: str) -> DataFrame:
+    """One row per class: whether it passes ``model``."""
     if isinstance(model, KAnonymity):
-        tab = k_classes(rows, qi, keys, "__size")
-        return tab.select(*[F.col(k) for k in keys], (F.col("__size") >= model.k).alias(flag))
-    if isinstance(model, LDiversity):
-        tab = l_classes(rows, qi, keys, as_list(model.sensitive), "__l")
-        return tab.select(*[F.col(k) for k in keys], (F.col("__l") >= model.l).alias(flag))
-    if isinstance(model, TCloseness):
-        tab = t_classes(rows, qi, keys, as_list(model.sensitive), model.t, model.distance, "__t", "__tok")
-        return tab.select(*[F.col(k) for k in keys], (F.col("__tok") == 1).alias(flag))
-    raise ValueError(f"unknown model {model!r}")
+        tab, ok = k_classes(rows, qi, keys, "__size", weight), F.col("__size") >= model.k
+    elif isinstance(model, LDiversity):
+        tab, ok = l_classes(rows, qi, keys, sensitive, "__l"), F.col("__l") >= model.l
+    elif isinstance(model, TCloseness):
+        tab, ok = t_classes(rows, qi, keys, sensitive, model.t, model.distance, "__t", "__ok", weight), F.col("__ok") == 1
+    elif isinstance(model, NumericTCloseness):
+        tab, ok = tn_classes(rows, qi, keys, sensitive[0], model.t, model.buckets, "__t", "__ok", weight), F.col("__ok") == 1
+    else:
+        raise ValueError(f"unknown model {model!r}")
+    return tab.select(*[F.col(k) for k in keys], ok.alias(flag))
 
 
 def evaluate_models(df: DataFrame, models: Sequence, output: str = "failed_model") -> DataFrame:
@@ -458,25 +472,35 @@ def evaluate_models(df: DataFrame, models: Sequence, output: str = "failed_model
     table-wide shares are those of the surviving rows. When models use
     different QI lists, rows that pass a later model may no longer satisfy an
     earlier one on the final set.
+
+    All models are decided on one table that counts each combination of the
+    columns they name; the rows are joined with the verdicts once.
     """
     if not models:
         raise ValueError("at least one model is needed")
     if output in df.columns:
         raise ValueError(f"column {output!r} already exists")
-    cur = df.withColumn(output, F.lit(None).cast("string"))
+    used: dict[str, None] = {}
+    for model in models:
+        sensitive = as_list(getattr(model, "sensitive", ()))
+        used |= dict.fromkeys(require_columns(df, [*model.qi, *sensitive]))
+        if isinstance(model, NumericTCloseness) and not is_numeric_type(df, model.sensitive):
+            raise ValueError(f"sensitive column {model.sensitive!r} must be numeric")
+    *names, size = fresh_names([*df.columns, output], [*[f"m{i}" for i in range(len(used))], "size"])
+    name = dict(zip(used, names))
+    cur = materialize(df.groupBy(*[col(c).alias(n) for c, n in name.items()]).agg(F.count(F.lit(1)).alias(size)))
+    cur = cur.withColumn(output, F.lit(None).cast("string"))
     for model in models:
-        qi = require_columns(df, list(model.qi))
-        if not isinstance(model, KAnonymity):
-            require_columns(df, as_list(model.sensitive))
-        survivors = cur.where(F.col(output).isNull())
+        qi = [name[q] for q in model.qi]
+        sensitive = [name[s] for s in as_list(getattr(model, "sensitive", ()))]
         keys = _keys(cur, qi)
         (flag,) = fresh_names(list(cur.columns) + keys, ["pass"])
-        classes = _class_pass(model, survivors, keys, flag)
+        classes = _class_pass(model, cur.where(F.col(output).isNull()), qi, sensitive, keys, flag, size)
         cur = _join_back(cur, classes, qi, keys)
         cur = cur.withColumn(
             output, F.when(F.col(output).isNull() & ~F.col(flag), F.lit(model.code)).otherwise(F.col(output))
         ).drop(flag)
-    return cur
+    return _join_back(df, cur.drop(size), list(name), names)
 
 
 def split_verdict(df: DataFrame, flag_column: str) -> tuple[DataFrame, DataFrame]:
