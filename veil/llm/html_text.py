@@ -2,9 +2,13 @@
 
 Pages of one host come from few templates. Every page names the container that
 seems to hold its main text, as a path of tags and classes from which numbers
-are taken out; the path with the most text behind it wins its host. All pages
-are then read again with their host's path. A page without that container
-falls back on its own choice.
+are taken out; the path that most pages name wins its host, whatever their
+length. All pages are then read again with their host's path. A page without
+that container falls back on its own choice.
+
+A page names its outermost article or main element with most of the text, else
+the outermost such container in its body. Blocks that stand loose around that
+other container, such as a heading in the body, belong to the text too.
 
 The text is that of all blocks (headings, paragraphs, list items, table rows
 ...) in the container, in page order, without navigation, page headers and
@@ -44,7 +48,7 @@ MARKS = re.compile(
     r"|breadcrumbs?|footer|comments?|replies|disqus|related|share|social|newsletter|subscribe|popup|modal|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-#: Share of a page's text that its container must hold; the innermost such one is chosen.
+#: Share of a page's text that its container must hold.
 LEAST_SHARE = 0.6
 #: Hosts whose paths are sent to every task; with more, pages are joined with them by host.
 BROADCAST_HOSTS = 100_000
@@ -116,21 +120,38 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     return reader.blocks
 
 
+def _kind(container: str) -> str:
+    return container.rpartition(">")[2].partition(".")[0]
+
+
 def best_container(blocks: list[tuple[str, str]]) -> tuple[str, int]:
-    """Path of the innermost container with most of the page's text, and the characters in it."""
+    """Path of the outermost container with most of the page's text, and the characters in it.
+
+    Articles and main elements come before other containers, and the page's body comes last.
+    """
     sizes: dict[str, int] = defaultdict(int)
     for path, text in blocks:
         while path:
             sizes[path] += len(text)
             path = path.rpartition(">")[0]
     enough = LEAST_SHARE * sum(len(text) for _, text in blocks)
-    return max(((p, n) for p, n in sizes.items() if n >= enough), key=lambda x: (x[0].count(">"), x[1], x[0]), default=("", 0))
+
+    def order(found: tuple[str, int]) -> tuple[int, int, int, str]:
+        path, size = found
+        depth, kind = path.count(">"), _kind(path)
+        rank = 0 if kind in ("article", "main") else 2 if kind in ("html", "body") else 1
+        return rank, depth, -size, path
+
+    return min(((p, n) for p, n in sizes.items() if n >= enough), key=order, default=("", 0))
 
 
 def text_in(blocks: list[tuple[str, str]], container: str) -> str:
-    """The blocks in a container, or all if the page has no such container."""
-    inside = [text for path, text in blocks if path == container or path.startswith(container + ">")]
-    return "\n\n".join(inside)
+    """The blocks in a container, with those loose around it unless it is an article or main element."""
+    inside = [path == container or path.startswith(container + ">") for path, _ in blocks]
+    if not any(inside):
+        return ""
+    loose = _kind(container) not in ("article", "main")
+    return "\n\n".join(text for (path, text), within in zip(blocks, inside, strict=True) if within or (loose and container.startswith(path + ">")))
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", broadcast_hosts: int = BROADCAST_HOSTS) -> DataFrame:
@@ -142,14 +163,14 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
         for batch in batches:
             votes: dict[tuple[str, str], int] = defaultdict(int)
             for page_host, page in zip(batch.column(0), batch.column(1), strict=True):
-                path, size = best_container(page_blocks(page.as_py()))
+                path, _ = best_container(page_blocks(page.as_py()))
                 if path:
-                    votes[page_host.as_py(), path] += size
+                    votes[page_host.as_py(), path] += 1
             hosts, paths = [k[0] for k in votes], [k[1] for k in votes]
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(votes.values(), pa.int64())], ["host", "path", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(votes.values(), pa.int64())], ["host", "path", "pages"])
 
-    votes = rows.select("host", "html").mapInArrow(vote, "host string, path string, size long").groupBy("host", "path").agg(F.sum("size").alias("size"))
-    winners = materialize(votes.groupBy("host").agg(F.max_by("path", F.struct("size", "path")).alias("path")))
+    votes = rows.select("host", "html").mapInArrow(vote, "host string, path string, pages long").groupBy("host", "path").agg(F.sum("pages").alias("pages"))
+    winners = materialize(votes.groupBy("host").agg(F.max_by("path", F.struct("pages", "path")).alias("path")))
     if winners.count() <= broadcast_hosts:
         winners = F.broadcast(winners)
 
