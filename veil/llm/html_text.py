@@ -13,6 +13,9 @@ other container, such as a heading in the body, belong to the text too.
 The text is that of all blocks (headings, paragraphs, list items, table rows
 ...) in the container, in page order, without navigation, page headers and
 footers, sidebars, notices, adverts, forms, scripts, styles and comments.
+Sections, headings and paragraphs get ids from their words, so that such a word
+in an id leaves them out only with a second sign: a marked class or role, or
+mostly linked text.
 Character references are decoded, white space in a block becomes one space,
 and blocks are joined by an empty line.
 
@@ -48,6 +51,10 @@ MARKS = re.compile(
     r"|breadcrumbs?|footer|comments?|replies|disqus|related|share|social|newsletter|subscribe|popup|modal|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Elements whose ids are often made from a heading's words, as are those of elements of the class "section".
+HEADED = frozenset("section p h1 h2 h3 h4 h5 h6".split())
+#: Share of linked text from which a headed element with a marking word is left out.
+LINKED_SHARE = 0.5
 #: Share of a page's text that its container must hold.
 LEAST_SHARE = 0.6
 #: Hosts whose paths are sent to every task; with more, pages are joined with them by host.
@@ -62,6 +69,9 @@ class _Reader(HTMLParser):
         self.open: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
         self.blocks: list[tuple[str, str]] = []
         self.text: list[str] = []
+        self.in_link = False
+        self.linked = self.read = 0  # characters in links, and all
+        self.doubtful: dict[int, tuple[int, int, int]] = {}  # depth: blocks, linked and read before it
 
     def end_block(self) -> None:
         if self.text:
@@ -69,7 +79,22 @@ class _Reader(HTMLParser):
                 self.blocks.append((self.open[-1][1], text))
             self.text = []
 
+    def _end_from(self, depth: int) -> None:
+        """End the open elements from this depth on; doubtful ones that are mostly links lose their blocks."""
+        for k in sorted((k for k in self.doubtful if k >= depth), reverse=True):
+            blocks, linked, read = self.doubtful.pop(k)
+            if self.linked - linked > LINKED_SHARE * (self.read - read):
+                del self.blocks[blocks:]
+        del self.open[depth:]
+
+    def close(self) -> None:
+        super().close()
+        self.end_block()
+        self._end_from(1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
         if tag == "br":
             self.text.append(" ")
         if tag in BLOCKS:
@@ -80,8 +105,14 @@ class _Reader(HTMLParser):
             return
         _, path, out = self.open[-1]
         given = dict(attrs)
-        label = " ".join(given.get(k) or "" for k in ("class", "id", "role"))
-        out = out or tag in LEFT_OUT or (tag not in ("html", "body", "article", "main") and bool(MARKS.search(label)))
+        label = [given.get(k) or "" for k in ("class", "id", "role")]
+        marked = [] if tag in ("html", "body", "article", "main") else [text for text in label if MARKS.search(text)]
+        if marked and (tag in HEADED or "section" in label[0].split()):
+            whole = any(MARKS.fullmatch(word) for word in f"{label[0]} {label[2]}".split())
+            if not whole and len(marked) == 1:
+                self.doubtful[len(self.open)] = len(self.blocks), self.linked, self.read
+                marked = []
+        out = out or tag in LEFT_OUT or bool(marked)
         out = out or (tag == "header" and not re.search(r">(?:article|main)\b", path))
         if tag in CONTAINERS:
             classes = sorted(re.sub(r"\d+", "#", given.get("class") or "").split())
@@ -92,23 +123,28 @@ class _Reader(HTMLParser):
         """A new paragraph, item, row or cell ends an open one in the same container."""
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
-                del self.open[k:]
+                self._end_from(k)
                 return
             if self.open[k][0] in CONTAINERS or self.open[k][0] in ("ul", "ol", "dl"):
                 return
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.in_link = False
         if tag not in BLOCKS and tag not in LEFT_OUT:
             return
         self.end_block()
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] == tag:
-                del self.open[k:]
+                self._end_from(k)
                 return
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.text.append(data)
+            size = len(data.strip())
+            self.read += size
+            self.linked += size * self.in_link
 
 
 def page_blocks(html: str | None) -> list[tuple[str, str]]:
@@ -116,7 +152,6 @@ def page_blocks(html: str | None) -> list[tuple[str, str]]:
     reader = _Reader()
     reader.feed(html or "")
     reader.close()
-    reader.end_block()
     return reader.blocks
 
 
