@@ -21,7 +21,8 @@ and blocks are joined by an empty line.
 
 Null and empty pages give an empty text. Pages without a host (null or broken
 addresses) vote together. Broken markup is read as far as it goes: unclosed
-elements end with the element around them.
+elements end with the element around them, and a head without an end tag ends
+where the body begins.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ from veil.sources.checkpoints import materialize
 #: Elements that can hold the main text.
 CONTAINERS = frozenset("html body main article section div table tbody td center".split())
 #: Elements whose text is never part of it.
-LEFT_OUT = frozenset("head nav footer aside form script style noscript template button select textarea iframe svg canvas object menu dialog".split())
+LEFT_OUT = frozenset("head title nav footer aside form script style noscript template button select textarea iframe svg canvas object menu dialog".split())
+#: Elements that can stand in a page's head; any other one ends a head left open.
+IN_HEAD = frozenset("html head title base link meta style script noscript template".split())
 #: Elements that start a new block.
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd tr thead tfoot caption blockquote pre figure figcaption address header hr details summary fieldset".split())
 #: Elements that have no content.
@@ -87,12 +90,22 @@ class _Reader(HTMLParser):
                 del self.blocks[blocks:]
         del self.open[depth:]
 
+    def _end_head(self, tag: str) -> None:
+        """The page's body, or what can't stand in its head, ends a head without an end tag."""
+        if tag == "body":
+            for k in range(1, len(self.open)):
+                if self.open[k][0] == "head":
+                    return self._end_from(k)
+        elif self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end_from(len(self.open) - 1)
+
     def close(self) -> None:
         super().close()
         self.end_block()
         self._end_from(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_head(tag)
         if tag == "a":
             self.in_link = any(name == "href" for name, _ in attrs)
         if tag == "br":
@@ -140,6 +153,8 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head("")
         if not self.open[-1][2]:
             self.text.append(data)
             size = len(data.strip())
