@@ -22,8 +22,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A run of at least 16 characters with a digit among the first 64, or 16 capitals at its start.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,63}[0-9]|[A-Z]{16})[A-Za-z0-9+/_-]{16,512}+={0,2}"
+#: A whole run of at least 16 characters with a digit, or 16 capitals at its start.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9]|[A-Z]{16})[A-Za-z0-9+/_-]{16,}+={0,2}"
 #: Characters of context on each side.
 CONTEXT = 40
 #: Findings that the forest learns from.
@@ -55,7 +55,8 @@ def features(secret: Column, before: Column, after: Column) -> dict[str, Column]
     values = {
         "size": size,
         "changes": (F.length(classes) - 1) / size,
-        "distinct_share": F.size(F.array_distinct(F.split(secret, ""))) / size,
+        # a run has at most 64 different characters, however long it is
+        "distinct_share": F.size(F.array_distinct(F.split(secret, ""))) / F.least(size, F.lit(64)),
         "digit_share": _share(F.regexp_replace(secret, "[^0-9]", ""), size),
         "upper_share": _share(F.regexp_replace(secret, "[^A-Z]", ""), size),
         "word_share": 1 - _share(F.regexp_replace(F.lower(secret), "|".join(DICTIONARY), ""), size),
