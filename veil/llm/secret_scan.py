@@ -24,6 +24,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from veil.sources.checkpoints import materialize
+
 _PASSWORD = r"(?i:passw(?:or)?d|passphrase|pwd|secret(?:[ _-]?key)?)"
 _CREDENTIAL = r"(?i:passw(?:or)?d|passphrase|pwd|secret(?:[ _-]?key)?|token|api[ _-]?key|access[ _-]?key|credential|auth|bearer|private[ _-]?key)"
 _OTHER = r"(?i)(?:sha-?[0-9]*|md5|commit|checksum|digest|uuid|guid|order|invoice|card|phone|isbn|version|serial)"
@@ -53,7 +55,7 @@ CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:{_IN_ADDRESS}|{_QUOTED}|{_BARE}|{_RUN})"
 CONTEXT = 40
 #: Characters before a password in an address, back to the scheme.
 ADDRESS_CONTEXT = 260
-#: Findings that the forest learns from.
+#: Findings of each label that the forest learns from.
 TRAINING_FINDINGS = 20_000
 #: Words that people use in names and placeholders, seldom in generated keys.
 DICTIONARY = (
@@ -172,11 +174,15 @@ class Forest:
 
 
 def train(labelled: DataFrame, trees: int = 20, depth: int = 5, seed: int = 7) -> Forest:
-    """Fit a forest to labelled findings (`secret`, `before`, `after`, `label`), at most TRAINING_FINDINGS of them.
+    """Fit a forest to labelled findings (`secret`, `before`, `after`, `label`), at most TRAINING_FINDINGS of either label.
 
     With only one label, or none, the forest always gives that label, or 0.
     """
-    rows = labelled.distinct().orderBy(F.xxhash64("secret", "before"), "secret", "before", "after").limit(TRAINING_FINDINGS)
+    # written once, as each label is drawn from it
+    known = materialize(labelled.select("secret", "before", "after", "label").distinct())
+    order = [F.xxhash64("secret", "before"), "secret", "before", "after"]
+    drawn = [known.where(F.col("label") == k).orderBy(*order).limit(TRAINING_FINDINGS) for k in (0, 1)]
+    rows = drawn[0].union(drawn[1])
     given = features(F.col("secret"), F.col("before"), F.col("after"))
     rows = rows.select("label", *[v.alias(k) for k, v in given.items()]).persist()
     labels = [r[0] for r in rows.select("label").distinct().collect()]
