@@ -1,10 +1,9 @@
 """Find near-duplicate documents: all pairs whose sets of word n-grams have a high Jaccard similarity.
 
-1. Each distinct text gets a MinHash signature, laid out as a forest: several
-   trees, each sorted by its own sequence of hashes. Two texts meet in a tree
-   if they share a prefix of it. Starting from the full depth, the prefix is
-   shortened until a pair at the threshold meets in some tree with the wanted
-   probability (`prefix_depth`).
+1. Each distinct text gets a MinHash signature in several bands of equal length.
+   Two texts meet if they share a band. The length is the greatest at which a
+   pair at the threshold meets in some band with the wanted probability
+   (`prefix_depth`); it depends on the settings alone, not on the texts.
 2. Texts that meet are gathered into candidate groups, so that each text is
    sent once, not once per tree.
 3. Within a group every pair is compared exactly on its n-gram sets. Large
