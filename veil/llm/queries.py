@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.llm import decontamination, html_text, ngram_join, packing, personal_data, secret_scan, substring_dedup, token_files, toxicity, vector_dedup
+from veil.llm import decontamination, html_text, ngram_join, packing, personal_data, secret_scan, source_mix, substring_dedup, token_files, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     # the outer form keeps the planner from computing the secrets twice, once to skip empty lists
     each = found.select("doc_id", F.explode_outer("secrets").alias("s")).where("s is not null")
     return each.select("doc_id", "s.start", "s.length", "s.score", F.sha2("s.secret", 256).alias("secret_sha256"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
+    return source_mix.mix_sources(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
