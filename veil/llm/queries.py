@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veil.llm import decontamination, html_text, ngram_join, packing, personal_data, secret_scan, source_mix, substring_dedup, token_files, toxicity, vector_dedup
+from veil.llm import collocations, decontamination, html_text, ngram_join, packing, personal_data, secret_scan, source_mix, substring_dedup, token_files, toxicity, vector_dedup
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +103,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
     return source_mix.mix_sources(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together the most, of those found 100 times or more."""
+    return collocations.collocations(_table(spark, folder, "documents"))
