@@ -38,6 +38,8 @@ BREAKS = byte_table(lambda b: b in b".,;:!?\n\x0b\x0c\r")
 WORD_BYTES = byte_table(lambda b: b not in b" \t.,;:!?\n\x0b\x0c\r")
 #: Fingerprints counted at once in a task, and phrases written out before they leave it.
 HELD_FINGERPRINTS, HELD_PHRASES = 4 << 20, 1 << 18
+#: Parts in which the phrases of a language are ordered before their best are put together.
+PARTS = 64
 #: Bits of the largest set of frequent fingerprints (16 MB).
 MOST_FILTER_BITS = 27
 
@@ -65,6 +67,7 @@ class Phrases:
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, languages: list[str]):
         self.words = words_of(data, bounds, WORD_BYTES, fold_case=True)
+        self.folded = data.tobytes().lower()
         breaks = np.concatenate([[0], np.cumsum(BREAKS[data])])
         broken = np.flatnonzero(breaks[self.words.start[1:]] != breaks[self.words.end[:-1]]) + 1
         pieces = np.union1d(broken, self.words.first)
@@ -85,14 +88,15 @@ class Phrases:
         size, like = words.end - words.start, first[ids]
         if (size == size[like]).all():
             within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-            folded = words.data | (((words.data >= 0x41) & (words.data <= 0x5A)).view(np.uint8) << 5)
+            folded = np.frombuffer(self.folded, dtype=np.uint8)
             if (folded[np.repeat(words.start, size) + within] == folded[np.repeat(words.start[like], size) + within]).all():
                 return ids
         known: dict[bytes, int] = {}
         return np.array([known.setdefault(words.text(k).lower(), len(known)) for k in range(len(size))])
 
     def text(self, at: int, width: int) -> bytes:
-        return b" ".join(self.words.text(k) for k in range(at, at + width)).lower()
+        # inside a piece, only spaces and tabs stand between words
+        return b" ".join(self.folded[self.words.start[at] : self.words.end[at + width - 1]].split())
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
@@ -225,6 +229,8 @@ def collocations(
     cuts = cuts.withColumns({"over": 1000 * a * n, "under": l * r}).withColumn("score", F.expr("over div under"))
     best = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("at"))
     scored = best.select("lang", "phrase", "a", "at.l", "at.r", "n", "at.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # The best of each of many parts come first, so that no task has to order all phrases of a language.
+    ranked, order = scored.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS))), [F.desc("score"), F.desc("a"), F.col("phrase")]
+    for within in (["lang", "part"], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*within).orderBy(*order))).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
