@@ -3,10 +3,12 @@
 import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from veil.sources.tables import DIAGNOSES
 from veil.streaming import diagnoses as stream
+from veil.streaming import holding
 
 
 def _lines(spark, ids, ptno="AB12"):
@@ -89,3 +91,42 @@ def test_settled_months_are_published_and_corrected(spark, scratch):
     _dated_lines(spark, [(4, mar), (5, jun), (6, jan)]).coalesce(1).write.parquet(os.path.join(source, "p1"))
     # Latest month end 2020-07-01, mark 2020-05-22: March is settled too; January's size is corrected.
     assert run() == [(dt.date(2020, 1, 1), 3, 1), (dt.date(2020, 3, 1), 2, 1)]
+
+
+def _class_lines(spark, items):
+    # Made-up diagnosis lines: (line id, patient, department, diagnosis).
+    rows = [(dx, 1, 1, ptno, dept, "A", "dept", code, "8", "name", "이름", 1, "외래", 7, "doc", "Y", "O", None, None, None, None, None, None, None)
+            for dx, ptno, dept, code in items]
+    return spark.createDataFrame(rows, DIAGNOSES)
+
+
+def test_lines_are_held_until_enough_patients_share_their_class(spark, scratch, monkeypatch):
+    source, out, ck = (os.path.join(scratch, x) for x in ("src", "out", "ck"))
+    os.makedirs(source)
+
+    def run(part, items):
+        _class_lines(spark, items).coalesce(1).write.parquet(os.path.join(source, f"part={part}"))
+        stream.run_until_done(holding.start_release_when_shared(spark, source, out, ck, k=3), 300)
+        released = holding.read_released(spark, out)
+        assert released.columns == list(holding.HELD_COLUMNS)
+        return sorted(r["dx_id"] for r in released.collect())
+
+    # " a1" and "A1 " are one patient, and a missing number is none.
+    first = [(1, " a1", 7, "X"), (2, "A1 ", 7, "X"), (3, "b2", 7, "X"), (4, None, 7, "X"), (5, "c3", 8, "X"), (5, "c3", 8, "X")]
+    assert run(0, first) == []
+    assert run(1, [(6, "c3", 7, "X"), (7, "d4", 8, "X")]) == [1, 2, 3, 4, 6]
+    # An open class releases at once; the job stops before the lines have moved to the output.
+    publish = holding._Folders.publish
+    monkeypatch.setattr(holding._Folders, "publish", lambda *_: 1 / 0)
+    with pytest.raises(Exception, match="ZeroDivision|division"):
+        run(2, [(8, None, 7, "X"), (9, "e5", 8, "X"), (10, "e5", 9, "X")])
+    assert sorted(r["dx_id"] for r in holding.read_released(spark, out).collect()) == [1, 2, 3, 4, 6]
+    monkeypatch.setattr(holding._Folders, "publish", publish)
+    assert run(3, [(11, "a1", 8, "X"), (12, "f6", 9, "X")]) == [1, 2, 3, 4, 5, 5, 6, 7, 8, 9, 11]
+    # Another stop, before the state is complete.
+    seen = holding.seen_classes
+    monkeypatch.setattr(holding, "seen_classes", lambda *_: 1 / 0)
+    with pytest.raises(Exception, match="ZeroDivision|division"):
+        run(4, [(13, "a1", 9, "X")])
+    monkeypatch.setattr(holding, "seen_classes", seen)
+    assert run(5, [(14, "zz", 99, "X")]) == [*range(1, 6), *range(5, 14)]

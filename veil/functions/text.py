@@ -128,3 +128,8 @@ def random_alphanumeric(c: Column, seed: Column, key: Sequence[Column], salt: st
         ),
         "",
     )
+
+
+def person_key(c: Column) -> Column:
+    """A person's number as it is compared: no white space at its ends, case ignored. NULL stays NULL."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
