@@ -8,7 +8,7 @@ import pytest
 from oracle import assert_same, duck
 
 MODULES = ["preparation", "suppression", "statistics", "generalization", "pseudonymization",
-           "randomization", "privacy", "previews", "releases", "diagnoses"]
+           "randomization", "privacy", "previews", "releases", "diagnoses", "anonymization"]
 
 
 def _cases():

@@ -14,13 +14,14 @@ cumulative count first reaches the target rank.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from veil.functions.columns import col, fresh_names, is_integral_type, is_numeric_type, replace_column, require_columns
-from veil.operators.ranking import with_running_total
+from veil.functions.columns import as_list, col, fresh_names, is_integral_type, is_numeric_type, replace_column, require_columns
+from veil.operators.ranking import with_position, with_running_total
 
 STATISTICS = ("sum", "avg", "max", "min", "mode", "median")
 MODE_METHODS = ("exact", "approx_median")
@@ -158,3 +159,23 @@ def replace_range_with_statistic(
     c = col(column)
     inside = c.between(F.lit(start), F.lit(end))
     return replace_column(df, column, F.when(inside, stat.cast("double")).otherwise(c.cast("double")), output)
+
+
+def replace_with_neighbour_mean(df: DataFrame, column: str, size: int, key: str | Sequence[str]) -> DataFrame:
+    """Replace each number by the mean of ``size`` neighbouring ones, so that none is a single person's.
+
+    Values are put in order, equal ones by ``key``, and cut into consecutive groups of
+    ``size``; up to ``size - 1`` left over join the last group. The sum stays the
+    same. NULL stays NULL and joins no group.
+    """
+    if size < 1:
+        raise ValueError("size must be at least 1")
+    keys = require_columns(df, [column, *as_list(key)])[1:]
+    pos, group = fresh_names(df, ["pos", "group"])
+    value = col(column).cast("double")
+    placed = with_position(df, [value.asc_nulls_last(), *[col(k) for k in keys]], output=pos)
+    groups = F.greatest(F.floor(df.agg(F.count(value)).scalar() / size), F.lit(1))
+    of = F.when(value.isNotNull(), F.least(F.floor((F.col(pos) - 1) / size), groups - 1)).otherwise(-F.col(pos))
+    # A group has fewer than 2 * size rows.
+    mean = F.avg(value).over(Window.partitionBy(group))
+    return replace_column(placed.withColumn(group, of), column, mean).drop(pos, group)
