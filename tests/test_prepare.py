@@ -166,3 +166,15 @@ def test_identical_rows_are_split_and_numbered(spark):
     assert len(sizes) == 6 and max(r["count"] for r in sizes) < 4500
     got = prepare.group_row_number(df, "g", [F.col("v").asc()], output="rn")
     assert sorted(r["rn"] for r in got.collect()) == list(range(1, 9001))
+
+
+def test_times_that_a_clock_change_skips_are_kept(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        df = spark.createDataFrame([("20240331023000", "2024-03-31 02:30:00.5"), ("20240231023000", "2024-03-31 2:30:00")], "a string, b string")
+        df = prepare.reformat_datetime(df, "a", "yyyyMMddHHmmss", "yyyyMMddHHmmss")
+        df = prepare.reformat_datetime(df, "b", "yyyy-MM-dd HH:mm:ss", "yyyyMMddHHmmss")
+        assert [tuple(r) for r in df.collect()] == [("20240331023000", "20240331023000"), (None, None)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -148,3 +148,15 @@ def test_secrets_stay_out_of_plans(spark):
     a = generalize.random_round(nums, "x", -1, secret(spark, "seed-XYZZY")).collect()
     b = generalize.random_round(nums, "x", -1, "seed-XYZZY").collect()
     assert a == b
+
+
+def test_fpe_is_one_construction_whatever_the_length(spark):
+    lengths = [1, 2, 29, 30, 31, 32, 61, 62, 200]  # halves of one number, around its limit, and of several
+    values = [("12345678901234567890" * 10)[:n] for n in lengths]
+    enc = pseudonymize.fpe_encrypt(texts(spark, values), "s", "k", "digits", "t")
+    tokens = col_of(enc)
+    assert [len(t) for t in tokens] == lengths and all(t.isdigit() for t in tokens)
+    assert col_of(pseudonymize.fpe_decrypt(enc, "s", "k", "digits", "t")) == values
+    # A change of the last digit reaches every part of a long value.
+    changed = col_of(pseudonymize.fpe_encrypt(texts(spark, [values[-1][:-1] + "9"]), "s", "k", "digits", "t"))[0]
+    assert all(changed[i : i + 20] != tokens[-1][i : i + 20] for i in range(0, 200, 20))

@@ -130,88 +130,6 @@ FPE_ALPHABETS = {
 }
 
 FPE_ROUNDS = 10
-# A SHA-256 digest (64 hex digits) is read as four 52-bit integers (13 hex
-# digits each); each integer yields as many base-radix digits as fit in 52 bits.
-_BLOCK_HEX = 13
-_BLOCKS_PER_DIGEST = 4
-
-
-def _digits_per_block(radix: int) -> int:
-    k = 0
-    while radix ** (k + 1) <= 2 ** 52:
-        k += 1
-    return k
-
-
-def _round_values(material: Column, length: Column, radix: int) -> Column:
-    """``length`` pseudo-random values in [0, radix) derived from ``material``.
-
-    Each digest is computed once, split into 52-bit integers, and each integer
-    is cut into base-radix digits with integer arithmetic.
-    """
-    k = _digits_per_block(radix)
-    per_digest = k * _BLOCKS_PER_DIGEST
-    powers = F.array(*[F.lit(radix ** w) for w in range(k)])
-    count = F.greatest(F.ceil(length / per_digest).cast("int"), F.lit(1))
-    digests = F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda b: F.sha2(F.concat_ws("\u001f", material, b.cast("string")), 256),
-    )
-    blocks = F.flatten(
-        F.transform(
-            digests,
-            lambda h: F.transform(
-                F.sequence(F.lit(0), F.lit(_BLOCKS_PER_DIGEST - 1)),
-                lambda q: F.conv(F.substr(h, (q * _BLOCK_HEX + 1).cast("int"), F.lit(_BLOCK_HEX)), 16, 10).cast("bigint"),
-            ),
-        )
-    )
-    values = F.flatten(
-        F.transform(
-            blocks,
-            lambda x: F.transform(powers, lambda p: F.pmod(F.floor(x / p), F.lit(radix)).cast("int")),
-        )
-    )
-    return F.slice(values, 1, length)
-
-
-def _feistel(digits: Column, key: Column, tweak: Column, radix: int, decrypt: bool) -> Column:
-    """Alternating Feistel rounds over an array of alphabet indices.
-
-    The array is split into halves A (first n div 2) and B. Round r adds, position
-    by position and modulo the radix, values derived from the key, tweak, length,
-    round number, position and the other half: even rounds change A from B, odd
-    rounds change B from A. Decryption runs the rounds backwards, subtracting.
-    The halves travel through ``aggregate`` as one struct, so the expression
-    does not grow with the number of rounds.
-    """
-    n = F.size(digits)
-    u = F.floor(n / 2).cast("int")
-    a0 = F.slice(digits, 1, u)
-    b0 = F.slice(digits, u + 1, n - u)
-    rounds = list(range(FPE_ROUNDS))
-    order = F.array(*[F.lit(r) for r in (reversed(rounds) if decrypt else rounds)])
-    sign = -1 if decrypt else 1
-
-    def material(r: Column, side: str, other: Column) -> Column:
-        return F.concat_ws(
-            "\u001f", key, tweak, n.cast("string"), r.cast("string"), F.lit(side),
-            F.array_join(F.transform(other, lambda x: x.cast("string")), ","),
-        )
-
-    def shifted(target: Column, other: Column, r: Column, side: str) -> Column:
-        f = _round_values(material(r, side, other), F.size(target), radix)
-        return F.zip_with(target, f, lambda x, y: F.pmod(x + F.lit(sign) * y, F.lit(radix)))
-
-    def step(state: Column, r: Column) -> Column:
-        a, b = state["a"], state["b"]
-        # Only the branch taken is evaluated.
-        return F.when(
-            F.pmod(r, F.lit(2)) == 0, F.struct(shifted(a, b, r, "a").alias("a"), b.alias("b"))
-        ).otherwise(F.struct(a.alias("a"), shifted(b, a, r, "b").alias("b")))
-
-    init = F.struct(a0.alias("a"), b0.alias("b"))
-    return F.aggregate(order, init, step, lambda s: F.concat(s["a"], s["b"]))
 
 
 def _alphabet(alphabet: str) -> str:
@@ -239,97 +157,88 @@ def fpe_digits(tagged: Column) -> Column:
     return F.transform(F.filter(tagged, lambda t: t["d"] >= 0), lambda t: t["d"])
 
 
-# Halves up to this size are enciphered as integers (exact in a double, so
-# digit extraction by division is exact too).
-_INTEGER_HALF_LIMIT = 2 ** 52
+# Halves are enciphered as whole numbers below this, which a double holds exactly,
+# so that taking digits by division is exact too. Longer halves take several.
+_NUMBER_LIMIT = 2 ** 52
 
 
-def _integer_half_digits(radix: int) -> int:
+def _digits_per_number(radix: int) -> int:
     k = 0
-    while radix ** (k + 1) <= _INTEGER_HALF_LIMIT:
+    while radix ** (k + 1) <= _NUMBER_LIMIT:
         k += 1
     return k
 
 
-def _powers(radix: int) -> Column:
-    return F.array(*[F.lit(radix ** w).cast("bigint") for w in range(_integer_half_digits(radix) + 1)])
+def _power(radix: int, exponent: Column) -> Column:
+    """radix ** exponent as a bigint, for exponents up to the digits of a number."""
+    return F.element_at(F.array(*[F.lit(radix ** w).cast("bigint") for w in range(_digits_per_number(radix) + 1)]), exponent + 1)
 
 
-def radix_power(radix: int, exponent: Column) -> Column:
-    """radix ** exponent as a bigint, for exponents that fit below 2^52."""
-    return F.element_at(_powers(radix), exponent + 1)
+def _length_at(length: Column, i: Column, radix: int) -> Column:
+    """Digits in number ``i`` of a part with ``length`` digits."""
+    return F.least(F.lit(_digits_per_number(radix)), length - i * _digits_per_number(radix))
 
 
-def int_of_digits(part: Column, radix: int) -> Column:
-    """An array of base-radix digits (most significant first) as one bigint."""
-    return F.aggregate(part, F.lit(0).cast("bigint"), lambda acc, d: acc * F.lit(radix) + d)
-
-
-def digits_of_int(x: Column, length: Column, radix: int) -> Column:
-    """The ``length`` base-radix digits of ``x`` (< 2^52, so division in doubles is exact)."""
-    powers = _powers(radix)
+def _to_numbers(part: Column, length: Column, radix: int) -> Column:
+    """An array of digits (most significant first) as numbers, at least one."""
+    k = _digits_per_number(radix)
+    last = F.greatest(F.ceil(length / k).cast("int"), F.lit(1)) - 1
     return F.transform(
-        F.array_repeat(F.lit(0), length),
-        lambda _, j: F.pmod(
-            F.floor(x.cast("double") / F.element_at(powers, length - j).cast("double")), F.lit(radix)
-        ).cast("int"),
+        F.sequence(F.lit(0), last),
+        lambda i: F.aggregate(F.slice(part, i * k + 1, F.lit(k)), F.lit(0).cast("bigint"), lambda acc, d: acc * F.lit(radix) + d),
     )
 
 
-def round_value(key: Column, tweak: Column, n: Column, r: Column, side: str, other: Column, modulus: Column) -> Column:
-    """The value one Feistel round adds: 60 bits of a SHA-256, reduced modulo ``modulus``."""
-    h = F.sha2(
-        F.concat_ws("\u001f", key, tweak, n.cast("string"), r.cast("string"), F.lit(side), other.cast("string")),
-        256,
-    )
-    return F.pmod(F.conv(F.substr(h, F.lit(1), F.lit(15)), 16, 10).cast("bigint"), modulus)
+def _to_digits(numbers: Column, length: Column, radix: int) -> Column:
+    """The ``length`` digits that ``_to_numbers`` made the numbers of."""
 
+    def digits(x: Column, i: Column) -> Column:
+        size = _length_at(length, i, radix)
+        return F.transform(
+            F.array_repeat(F.lit(0), size),
+            lambda _, j: F.pmod(F.floor(x.cast("double") / _power(radix, size - j - 1).cast("double")), F.lit(radix)).cast("int"),
+        )
+
+    return F.flatten(F.transform(numbers, digits))
 
-def _feistel_integer(digits: Column, key: Column, tweak: Column, radix: int, decrypt: bool) -> Column:
-    """The same alternating Feistel rounds with each half held as one integer.
 
-    Half A (first n div 2 indices) and half B are read as base-radix numbers.
-    Round r adds, modulo radix^len, a 60-bit value from the SHA-256 of the key,
-    tweak, length, round, side and the other half; decryption subtracts in
-    reverse order. Only used when both halves fit below 2^52.
+def fpe_cipher(digits: Column, key, alphabet: str, tweak="", decrypt: bool = False) -> Column:
+    """Encipher (or decipher) an array of alphabet indices by alternating Feistel rounds.
+
+    The first n div 2 indices and the others are read as numbers to the base of
+    the alphabet's size. A round adds to every number of one half a 60-bit value from the
+    SHA-256 of key, tweak, length, round, the number's place and the other half; even
+    rounds change the first half, odd ones the second. Decryption subtracts in
+    reverse order. The halves travel through ``aggregate`` as one struct, so that the
+    expression does not grow with the number of rounds.
     """
+    radix = len(_alphabet(alphabet))
+    k, t = as_column(key).cast("string"), as_column(tweak).cast("string")
     n = F.size(digits)
     u = F.floor(n / 2).cast("int")
-    ma, mb = radix_power(radix, u), radix_power(radix, n - u)
-    sign = -1 if decrypt else 1
     rounds = list(range(FPE_ROUNDS))
     order = F.array(*[F.lit(r) for r in (reversed(rounds) if decrypt else rounds)])
 
-    def step(state: Column, r: Column) -> Column:
-        a, b = state["a"], state["b"]
-        return F.when(
-            F.pmod(r, F.lit(2)) == 0,
-            F.struct(F.pmod(a + F.lit(sign) * round_value(key, tweak, n, r, "a", b, ma), ma).alias("a"), b.alias("b")),
-        ).otherwise(
-            F.struct(a.alias("a"), F.pmod(b + F.lit(sign) * round_value(key, tweak, n, r, "b", a, mb), mb).alias("b"))
-        )
+    def changed(half: Column, length: Column, other: Column, r: Column, side: str) -> Column:
+        material = F.concat_ws("\u001f", k, t, n.cast("string"), r.cast("string"), F.lit(side), F.array_join(other.cast("array<string>"), ","))
 
-    init = F.struct(int_of_digits(F.slice(digits, 1, u), radix).alias("a"),
-                    int_of_digits(F.slice(digits, u + 1, n - u), radix).alias("b"))
-    return F.aggregate(
-        order, init, step,
-        lambda st: F.concat(digits_of_int(st["a"], u, radix), digits_of_int(st["b"], n - u, radix)),
-    )
+        def add(x: Column, i: Column) -> Column:
+            h = F.sha2(F.concat_ws("\u001f", material, i.cast("string")), 256)
+            modulus = _power(radix, _length_at(length, i, radix))
+            value = F.pmod(F.conv(F.substr(h, F.lit(1), F.lit(15)), 16, 10).cast("bigint"), modulus)
+            return F.pmod(x - value if decrypt else x + value, modulus)
 
+        return F.transform(half, add)
 
-def fpe_cipher(digits: Column, key, alphabet: str, tweak="", decrypt: bool = False) -> Column:
-    """Encipher (or decipher) an array of alphabet indices.
+    def step(state: Column, r: Column) -> Column:
+        a, b = state["a"], state["b"]
+        # Only the branch taken is evaluated.
+        return F.when(F.pmod(r, F.lit(2)) == 0, F.struct(changed(a, u, b, r, "a").alias("a"), b.alias("b"))).otherwise(
+            F.struct(a.alias("a"), changed(b, n - u, a, r, "b").alias("b"))
+        )
 
-    Short values (both halves below 2^52) use integer halves; longer ones the
-    position-by-position rounds. The choice depends only on the length, which
-    encryption preserves, so decryption always takes the same path.
-    """
-    radix = len(_alphabet(alphabet))
-    k, t = as_column(key).cast("string"), as_column(tweak).cast("string")
-    fits = (F.size(digits) - F.floor(F.size(digits) / 2)) <= _integer_half_digits(radix)
-    return F.when(fits, _feistel_integer(digits, k, t, radix, decrypt)).otherwise(
-        _feistel(digits, k, t, radix, decrypt)
-    )
+    halves = F.struct(_to_numbers(F.slice(digits, 1, u), u, radix).alias("a"), _to_numbers(F.slice(digits, u + 1, n - u), n - u, radix).alias("b"))
+    return F.aggregate(order, halves, step, lambda s: F.concat(_to_digits(s["a"], u, radix), _to_digits(s["b"], n - u, radix)))
 
 
 def fpe_assemble(value: Column, tagged: Column, digits: Column, alphabet: str) -> Column:

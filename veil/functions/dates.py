@@ -22,6 +22,8 @@ _DIGIT_PATTERN = {
     "yyyyMMdd": r"^[0-9]{8}$",
     "yyyyMMddHHmmss": r"^[0-9]{14}$",
 }
+# Fractions of a second are allowed after the seconds.
+_STANDARD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
 
 
 def _parse(c: Column, dtype: DataType, layout: str) -> Column:
@@ -37,14 +39,10 @@ def _parse(c: Column, dtype: DataType, layout: str) -> Column:
         text = F.when(text.rlike(_DIGIT_PATTERN[layout]), text)
     if layout in _DATE_ONLY:
         return F.try_to_date(text, layout).cast("timestamp_ntz")
-    if layout == "yyyy-MM-dd HH:mm:ss":
-        # Fractions of a second are allowed after the seconds.
-        pattern = "yyyy-MM-dd HH:mm:ss[.SSSSSSSSS][.SSSSSS][.SSS]"
-    else:
-        pattern = layout
-    # Parsing happens in the session time zone; casting back to timestamp_ntz
-    # returns the same wall-clock time.
-    return F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
+    if layout == "yyyyMMddHHmmss":
+        text = F.regexp_replace(text, "^(....)(..)(..)(..)(..)(..)$", "$1-$2-$3 $4:$5:$6")
+    # A cast reads the wall-clock time itself, also one that a change to summer time skips.
+    return F.when(text.rlike(_STANDARD), text).try_cast("timestamp_ntz")
 
 
 def reformat(c: Column, dtype: DataType, in_layout: str, out_layout: str) -> Column:
@@ -57,4 +55,6 @@ def reformat(c: Column, dtype: DataType, in_layout: str, out_layout: str) -> Col
         return F.to_date(ts)
     if out_layout == "yyyy-MM-dd HH:mm:ss":
         return ts
-    return F.date_format(ts, out_layout)
+    # `date_format` would go through the session's time zone.
+    digits = F.regexp_replace(F.left(ts.cast("string"), F.lit(19)), "[- :]", "")
+    return F.left(digits, F.lit(len(out_layout)))
