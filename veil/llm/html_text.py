@@ -13,9 +13,12 @@ other container, such as a heading in the body, belong to the text too.
 The text is that of all blocks (headings, paragraphs, list items, table rows
 ...) in the container, in page order, without navigation, page headers and
 footers, sidebars, notices, adverts, forms, scripts, styles and comments.
-Sections, headings and paragraphs get ids from their words, so that such a word
-in an id leaves them out only with a second sign: a marked class or role, or
-mostly linked text.
+A class, id or role marks such a part if it is made of words for them and for
+places on a page, as "sidebar" and "cookie-banner" are. A longer name that only
+holds such a word, as "has-sidebar" and "social-policy" do, leaves an element out
+only if its text is mostly linked; the same goes for the ids of sections,
+headings and paragraphs, which come from their words. No mark but that of
+comments leaves out an element that most of a page's story lies in.
 Character references are decoded, white space in a block becomes one space,
 and blocks are joined by an empty line.
 
@@ -31,6 +34,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,22 +52,33 @@ IN_HEAD = frozenset("html head title base link meta style script noscript templa
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd tr thead tfoot caption blockquote pre figure figcaption address header hr details summary fieldset".split())
 #: Elements that have no content.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that mark what isn't main text.
-MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|cookies?|consent|notices?|sidebar|menu|nav|navbar|navigation"
-    r"|breadcrumbs?|footer|comments?|replies|disqus|related|share|social|newsletter|subscribe|popup|modal|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Words in a class, id or role for what isn't main text.
+MARKS = frozenset(
+    """ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice notices sidebar menu nav navbar navigation
+    breadcrumb breadcrumbs footer comment comments replies disqus related share social newsletter subscribe popup modal widget""".split()
 )
+#: Those of them for what readers wrote.
+COMMENTS = frozenset("comment comments replies disqus".split())
+#: Words for places and parts of a page, which say nothing of the text.
+PLACES = frozenset("area bar block box bottom buttons container content inner item items left links list main outer page post posts right section site slot top unit wrap wrapper".split())
 #: Elements whose ids are often made from a heading's words, as are those of elements of the class "section".
 HEADED = frozenset("section p h1 h2 h3 h4 h5 h6".split())
-#: Share of linked text from which a headed element with a marking word is left out.
+#: Share of linked text from which an element with a marking word in a longer name is left out.
 LINKED_SHARE = 0.5
 #: Share of a page's text that its container must hold.
 LEAST_SHARE = 0.6
+#: Share of a page's story from which the element around it is no sidebar, whatever its name.
+MOST = 0.5
 #: Hosts whose paths are sent to every task; with more, pages are joined with them by host.
 BROADCAST_HOSTS = 100_000
 
 
+def marked(names: str) -> tuple[bool, bool]:
+    """Whether one of the names marks an element, and whether any holds a marking word at all."""
+    words = [set(re.split(r"[_-]+", name.lower())) - {""} for name in names.split()]
+    return any(w & MARKS and w <= MARKS | PLACES for w in words), any(w & MARKS for w in words)
+
+
 class _Reader(HTMLParser):
     """Collects (container path, text) of each block, and how much of the text is in links."""
 
@@ -74,7 +89,8 @@ class _Reader(HTMLParser):
         self.text: list[str] = []
         self.in_link = False
         self.linked = self.read = 0  # characters in links, and all
-        self.doubtful: dict[int, tuple[int, int, int]] = {}  # depth: blocks, linked and read before it
+        self.doubtful: dict[int, tuple[bool, bool, int, int, int]] = {}  # depth: marked, comments; blocks, linked and read before it
+        self.left_out: list[tuple[int, int, bool]] = []  # bounds of blocks that marks leave out, and whether they are comments
 
     def end_block(self) -> None:
         if self.text:
@@ -83,13 +99,36 @@ class _Reader(HTMLParser):
             self.text = []
 
     def _end_from(self, depth: int) -> None:
-        """End the open elements from this depth on; doubtful ones that are mostly links lose their blocks."""
+        """End the open elements from this depth on; marked ones, and doubtful ones that are mostly links, may be left out."""
         for k in sorted((k for k in self.doubtful if k >= depth), reverse=True):
-            blocks, linked, read = self.doubtful.pop(k)
-            if self.linked - linked > LINKED_SHARE * (self.read - read):
-                del self.blocks[blocks:]
+            sure, comments, blocks, linked, read = self.doubtful.pop(k)
+            if blocks < len(self.blocks) and (sure or self.linked - linked > LINKED_SHARE * (self.read - read)):
+                self.left_out.append((blocks, len(self.blocks), sure and comments))
         del self.open[depth:]
 
+    def _leave_out(self) -> None:
+        """Drop the blocks of marked elements, but not of one that most of the story lies in.
+
+        The story is the text in article and main elements, if the page has any, and
+        else all text; readers' comments are never part of it.
+        """
+        n = len(self.blocks)
+        in_article = [re.search(r">(?:article|main)\b", path) is not None for path, _ in self.blocks]
+        loose, comment = [True] * n, [False] * n
+        for lo, hi, comments in self.left_out:
+            loose[lo:hi] = [False] * (hi - lo)
+            if comments:
+                comment[lo:hi] = [True] * (hi - lo)
+        articles = any(a and not c for a, c in zip(in_article, comment, strict=True))
+        size = [0 if c or (articles and not a) else len(text) for (_, text), a, c in zip(self.blocks, in_article, comment, strict=True)]
+        sums = [0, *accumulate(size)]
+        placed = articles and any(free and s for free, s in zip(loose, size, strict=True))
+        kept = [True] * n
+        for lo, hi, comments in self.left_out:
+            if comments or placed or sums[hi] - sums[lo] <= MOST * sums[-1]:
+                kept[lo:hi] = [False] * (hi - lo)
+        self.blocks = [block for block, keep in zip(self.blocks, kept, strict=True) if keep]
+
     def _end_head(self, tag: str) -> None:
         """The page's body, or what can't stand in its head, ends a head without an end tag."""
         if tag == "body":
@@ -103,6 +142,7 @@ class _Reader(HTMLParser):
         super().close()
         self.end_block()
         self._end_from(1)
+        self._leave_out()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._end_head(tag)
@@ -118,18 +158,17 @@ class _Reader(HTMLParser):
             return
         _, path, out = self.open[-1]
         given = dict(attrs)
-        label = [given.get(k) or "" for k in ("class", "id", "role")]
-        marked = [] if tag in ("html", "body", "article", "main") else [text for text in label if MARKS.search(text)]
-        if marked and (tag in HEADED or "section" in label[0].split()):
-            whole = any(MARKS.fullmatch(word) for word in f"{label[0]} {label[2]}".split())
-            if not whole and len(marked) == 1:
-                self.doubtful[len(self.open)] = len(self.blocks), self.linked, self.read
-                marked = []
-        out = out or tag in LEFT_OUT or bool(marked)
+        classes = given.get("class") or ""
+        names, ids = f"{classes} {given.get('role') or ''}", given.get("id") or ""
+        if tag not in ("html", "body", "article", "main"):
+            sure, maybe = marked(names if tag in HEADED or "section" in classes.split() else f"{names} {ids}")
+            if sure or maybe or marked(ids)[1]:
+                comments = not COMMENTS.isdisjoint(re.split(r"[\s_-]+", f"{names} {ids}".lower()))
+                self.doubtful[len(self.open)] = sure, comments, len(self.blocks), self.linked, self.read
+        out = out or tag in LEFT_OUT
         out = out or (tag == "header" and not re.search(r">(?:article|main)\b", path))
         if tag in CONTAINERS:
-            classes = sorted(re.sub(r"\d+", "#", given.get("class") or "").split())
-            path = f"{path}>{'.'.join([tag, *classes])}"
+            path = f"{path}>{'.'.join([tag, *sorted(re.sub(r'[0-9]+', '#', classes).split())])}"
         self.open.append((tag, path, out))
 
     def _close_open(self, tag: str) -> None:
