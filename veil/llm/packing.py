@@ -104,13 +104,14 @@ def token_pieces(
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(tokenizer_file).encode
+        encode = encoder(tokenizer_file).encode
         for whole in batches:
+            encoded = encode(text.as_py() for text in whole.column(1))
             for at in range(0, len(whole), 1000):
                 batch = whole.slice(at, 1000)
                 out: list[list] = [[] for _ in names]
                 for row in range(len(batch)):
-                    ids = encode_text(batch.column(1)[row].as_py()) + end
+                    ids = next(encoded) + end
                     n = len(ids) // 4
                     first = n % capacity or capacity
                     for piece, to in enumerate(range(first, n + 1, capacity)):

@@ -48,13 +48,13 @@ def write_token_files(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text, part, start = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
+        encode, part, start = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
         for batch in batches:
-            row = 0
+            encoded, row = encode(text.as_py() for text in batch.column(1)), 0
             while row < len(batch):
                 ids, first, size = [], row, 0
                 while row < len(batch) and size < BATCH_TOKENS:
-                    ids.append(encode_text(batch.column(1)[row].as_py()) + end)
+                    ids.append(next(encoded) + end)
                     size += len(ids[-1]) // 4
                     row += 1
                 bounds = np.cumsum([0] + [len(x) // 4 for x in ids])

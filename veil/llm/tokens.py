@@ -3,37 +3,41 @@
 from __future__ import annotations
 
 import re
-from array import array
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 
 #: Distinct words remembered in each Python process (about 100 MB when full); others are encoded again.
 REMEMBERED_WORDS = 400_000
 #: Bytes that mark, by hash, the words met once. Only a word met again is remembered.
 MET_ONCE = 1 << 22
 
-_BEFORE_WORD = re.compile(r" (?=\S)")
-
+#: Characters of text whose new words are encoded together, and words in one call's text.
+ENCODED_CHARS, JOINED_WORDS = 4 << 20, 1000
 
-class _NotAWord(Exception):
-    """A space was followed by white space or by nothing."""
+_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
 class _Known(dict):
-    """Ids of a word, as little-endian unsigned 32-bit integers, remembered when asked for again."""
+    """Ids of words, as little-endian unsigned 32-bit integers: those remembered, and for a while those just encoded."""
 
-    def __init__(self, tokenizer, prefix: str):
+    def __init__(self) -> None:
         super().__init__()
-        self._encode, self._prefix, self._met = tokenizer.encode, prefix, bytearray(MET_ONCE)
+        self.new: dict[str, bytes] = {}
+        self._met = bytearray(MET_ONCE)
 
     def __missing__(self, word: str) -> bytes:
-        if self._prefix and (not word or word[0].isspace()):
-            raise _NotAWord
-        ids = array("I", self._encode(self._prefix + word, add_special_tokens=False).ids).tobytes()
-        mark = hash(word) % MET_ONCE
-        if not self._met[mark]:
-            self._met[mark] = 1
-        elif len(self) < REMEMBERED_WORDS:
-            self[word] = ids
-        return ids
+        return self.new[word]
+
+    def take(self, new: dict[str, bytes]) -> None:
+        """Have these at hand until the next ones come, and remember those met before."""
+        self.new = new
+        for word, ids in new.items():
+            mark = hash(word) % MET_ONCE
+            if not self._met[mark]:
+                self._met[mark] = 1
+            elif len(self) < REMEMBERED_WORDS:
+                self[word] = ids
 
 
 class TextEncoder:
@@ -42,25 +46,58 @@ class TextEncoder:
     Such a tokenizer never joins a space and the word behind it with what stands
     before the space. A text can therefore be cut in front of each space that a
     word follows, and each piece encoded alone, with the same ids as the whole.
+    The new words of many texts are encoded together, behind one another; the
+    tokens that begin with a space tell them apart again.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._first, self._rest = _Known(tokenizer, ""), _Known(tokenizer, " ")
-
-    def encode(self, text: str | None) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers; none for null or empty text."""
-        if not text:
-            return b""
-        try:
-            return self._joined(text.split(" "))
-        except _NotAWord:
-            return self._joined(_BEFORE_WORD.split(text))
-
-    def _joined(self, pieces: list[str]) -> bytes:
-        return self._first[pieces[0]] + b"".join(map(self._rest.__getitem__, pieces[1:]))
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self._tokenizer.get_vocab()
+        self._begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        # byte-level vocabularies write a space as this letter
+        self._begins[[k for token, k in vocabulary.items() if token.startswith("\u0120")]] = True
+        self._first, self._rest = _Known(), _Known()
+
+    def _ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield np.array(found.ids, dtype="<u4")
+
+    def _after_space(self, words: list[str]) -> Iterator[bytes]:
+        """Ids of each word with a space before it."""
+        groups = [words[k : k + JOINED_WORDS] for k in range(0, len(words), JOINED_WORDS)]
+        for group, ids in zip(groups, self._ids([" " + " ".join(group) for group in groups]), strict=True):
+            bounds = np.flatnonzero(self._begins[ids]).tolist()
+            if len(bounds) == len(group):
+                data = ids.tobytes()
+                yield from (data[4 * a : 4 * b] for a, b in zip(bounds, [*bounds[1:], len(ids)], strict=True))
+            else:
+                yield from (one.tobytes() for one in self._ids([" " + word for word in group]))
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        pieces = [text.split(" ") for text in texts]
+        words = set().union(*[p[1:] for p in pieces])
+        # white space after a space belongs to what comes before
+        if odd := {word for word in words if not word or word[0].isspace()}:
+            pieces = [p if odd.isdisjoint(p[1:]) else _BEFORE_WORD.split(text) for p, text in zip(pieces, texts, strict=True)]
+            words = set().union(*[p[1:] for p in pieces])
+        new, starts = list(words.difference(self._rest)), list({p[0] for p in pieces}.difference(self._first))
+        self._rest.take(dict(zip(new, self._after_space(new), strict=True)))
+        self._first.take(dict(zip(starts, (ids.tobytes() for ids in self._ids(starts)), strict=True)))
+        for p in pieces:
+            yield self._first[p[0]] + b"".join(map(self._rest.__getitem__, p[1:]))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit integers; none for null or empty text."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= ENCODED_CHARS:
+                yield from self._encode(held)
+                held, size = [], 0
+        yield from self._encode(held)
 
 
 _encoders: dict[str, TextEncoder] = {}
