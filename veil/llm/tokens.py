@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -53,6 +54,8 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task on every core already; more threads only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         vocabulary = self._tokenizer.get_vocab()
         self._begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
