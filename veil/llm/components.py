@@ -10,33 +10,37 @@ from pyspark.sql import functions as F
 from veil.sources.checkpoints import materialize
 
 
-def _to_least(edges: DataFrame, node: str, other: str) -> DataFrame:
-    """Each edge with `least`, the smallest node among those next to `node` and itself."""
-    least = edges.groupBy(node).agg(F.min(other).alias("least")).select(node, F.least(node, "least").alias("least"))
-    return edges.join(least, node)
+def _hang(edges: DataFrame, turned: F.Column) -> DataFrame:
+    """Move edges to the least node that stands next to their `a`, itself included.
+
+    `turned` names, as an array, the ends of an edge that then hang on that node.
+    The least nodes are written before they are joined back: Spark can split the
+    join of a node with very many edges only if neither side is still being
+    aggregated.
+    """
+    least = materialize(edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")))
+    moved = edges.join(least, "a").select(F.explode(turned).alias("a"), F.col("least").alias("b"))
+    return materialize(moved.where("a != b").distinct())
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """`node` and `component` (its smallest node) for every node of the edges.
 
     Alternates two steps that hang nodes on ever smaller neighbours until each
-    hangs on the least of its component (Kiveris et al., 2014). Aggregates
-    combine before the shuffle and joins can be split, so a node with very many
-    edges doesn't gather them in one task. Edges with a null end or both ends
-    the same are left out; repeated edges count once.
+    hangs on the least of its component (Kiveris et al., 2014). Each step is
+    written, so that plans stay small however many steps it takes. Edges with a
+    null end or both ends the same are left out; repeated edges count once.
     """
-    now = materialize(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where((F.col(a) != F.col(b))).distinct())
+    now = materialize(edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where(F.col(a) != F.col(b)).distinct())
     before = None
     while True:
         state = tuple(now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
         before = state
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_least(both, "a", "b").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
-        small = _to_least(large, "a", "b")
-        small = small.select("b", "least").union(small.select("a", "least")).toDF("a", "b").where("a != b").distinct()
-        now = materialize(small)
+        both_ways = now.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
+        larger = _hang(both_ways, F.when(F.col("b") > F.col("a"), F.array("b")))
+        now = _hang(larger, F.array("a", "b"))
 
 
 class LocalLinks:

@@ -10,6 +10,9 @@
    groups are cut into blocks that are compared pairwise by separate tasks;
    tasks return counts and labels, never pairs.
 
+What is counted per prefix, group or text is written before it is joined back,
+so that Spark can split the join where one of them has very many rows.
+
 Exact copies are compared once and counted by their number. A text with fewer
 words than an n-gram has one n-gram, all its words. Null texts and texts
 without words have no links and stand alone. The result has one row for each
@@ -99,7 +102,7 @@ def _meetings(texts: DataFrame) -> DataFrame:
     """Edges between texts that share a prefix and the least text that has it."""
     places = texts.select("text_key", F.explode("prefixes").alias("place"))
     hubs = places.groupBy("place").agg(F.min("text_key").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return places.join(hubs, "place").where("text_key != hub").select(F.col("text_key").alias("a"), F.col("hub").alias("b"))
+    return places.join(materialize(hubs), "place").where("text_key != hub").select(F.col("text_key").alias("a"), F.col("hub").alias("b"))
 
 
 def _compare(n: int, similarity: float):
@@ -170,7 +173,7 @@ def near_duplicates(
     sizes = members.groupBy("component").agg(
         F.ceil(F.greatest(F.count("*") / block_texts, F.sum("n_words") / block_words)).cast("int").alias("blocks")
     )
-    members = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
+    members = members.join(materialize(sizes), "component").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks").cast("int"))
     # one document of each distinct text brings the text along
     bodies = texts.join(members, (texts.text_key == members.text_key) & texts.doc_id.eqNullSafe(members.least_id)).select(
         members.text_key, "text", "component", "copies", "block", "blocks"
@@ -186,8 +189,8 @@ def near_duplicates(
     classes = connected_components(compared.select(F.col("key").alias("a"), F.col("hub").alias("b")))
     classes = classes.withColumnRenamed("node", "text_key").join(distinct.select("text_key", "least_id"), "text_key")
     least = classes.groupBy("component").agg(F.min("least_id").alias("class_id"))
-    classes = classes.join(least, "component").join(linked, "text_key").select("text_key", "class_id", "links", "component")
-    found = distinct.select("text_key", "copies", "least_id").join(classes, "text_key", "left")
+    classes = classes.join(materialize(least), "component").join(linked, "text_key").select("text_key", "class_id", "links", "component")
+    found = materialize(distinct.select("text_key", "copies", "least_id").join(classes, "text_key", "left"))
     own = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.coalesce("class_id", "least_id"))
     return signed.select("doc_id", "text_key").join(found, "text_key", "left").select(
         F.col("doc_id").alias(doc_id),
