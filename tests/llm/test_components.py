@@ -41,7 +41,7 @@ def test_components_equal_a_plain_union(spark, edges):
     assert sorted(tuple(r) for r in found.collect()) == plain_components(edges)
 
 
-def test_the_join_of_a_node_with_most_edges_is_split(spark, monkeypatch):
+def test_the_join_of_a_node_with_most_edges_is_split(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -50,21 +50,12 @@ def test_the_join_of_a_node_with_most_edges_is_split(spark, monkeypatch):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     before = {k: spark.conf.get(k, None) for k in settings}
-    plans, write = [], components.materialize
-
-    def noted(df):
-        out = write(df)
-        plans.append(df)
-        return out
-
-    monkeypatch.setattr(components, "materialize", noted)
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
         edges = spark.range(200000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("a"), (F.col("id") + 1).alias("b"))
-        components._hang(edges, F.array("b"))
-        joined = plans[-1]
-        joined.collect()
+        joined = components._hang(edges, F.array("b"))
+        assert len(joined.collect()) == 200000 - 200000 // 3 + 200000 // 3
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin(skew=true)" in plan
     finally:

@@ -19,8 +19,7 @@ def _hang(edges: DataFrame, turned: F.Column) -> DataFrame:
     aggregated.
     """
     least = materialize(edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least")))
-    moved = edges.join(least, "a").select(F.explode(turned).alias("a"), F.col("least").alias("b"))
-    return materialize(moved.where("a != b").distinct())
+    return edges.join(least, "a").select(F.explode(turned).alias("a"), F.col("least").alias("b")).where("a != b")
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -39,8 +38,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             return now.select(F.col("a").alias("node"), F.col("b").alias("component")).union(now.select("b", "b").distinct())
         before = state
         both_ways = now.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e")).select("e.*")
-        larger = _hang(both_ways, F.when(F.col("b") > F.col("a"), F.array("b")))
-        now = _hang(larger, F.array("a", "b"))
+        # the first step returns no more edges than it gets, so that only the second has to drop repeated ones
+        larger = materialize(_hang(both_ways, F.when(F.col("b") > F.col("a"), F.array("b"))))
+        now = materialize(_hang(larger, F.array("a", "b")).distinct())
 
 
 class LocalLinks:
