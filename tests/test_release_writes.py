@@ -1,8 +1,31 @@
 """Release writers: the folders they write, and reruns that replace earlier output."""
 
+import glob
 import os
 
+import pytest
+
 from veil.plans import releases
+from veil.sources import checkpoints
+
+
+def copies(spark):
+    """Checkpoints that lie in the session's folder."""
+    folder = checkpoints.checkpoint_dir(spark).removeprefix("file:")
+    return set(glob.glob(f"{folder}/rdd-*"))
+
+
+def test_no_copy_of_the_rows_outlives_a_write_job(spark, sf0001, scratch):
+    before = copies(spark)
+    releases.write_diagnoses_release(spark, sf0001, os.path.join(scratch, "dx"))
+    assert copies(spark) <= before
+    kept = checkpoints.materialize(spark.range(3))
+    assert len(copies(spark) - before) == 1
+    with pytest.raises(ZeroDivisionError), checkpoints.removing_checkpoints():
+        checkpoints.materialize(spark.range(4))
+        assert len(copies(spark) - before) == 2
+        1 / 0
+    assert len(copies(spark) - before) == 1 and kept.count() == 3
 
 
 def test_privacy_check_writes_both_sides(spark, sf0001, scratch):

@@ -58,6 +58,12 @@ def test_class_counts_survive_restart(spark, scratch):
     want = _lines(spark, range(20)).groupBy("mcdp_cd", "codv_cd").agg(F.count(F.lit(1)).alias("line_count"))
     assert sorted(got.select("mcdp_cd", "codv_cd", "line_count").collect()) == sorted(want.collect())
     assert all(r["k_anonymity"] == int(r["line_count"] >= 5) for r in got.collect())
+    # A stream that starts anew numbers its batches from 0; its table is the newest all the same.
+    later = os.path.join(scratch, "later")
+    os.makedirs(later)
+    _arrive(spark, later, range(3), 0)
+    stream.run_until_done(stream.start_class_counts(spark, later, table, ck + "-new", k=5), 300)
+    assert sum(r["line_count"] for r in stream.read_published(spark, table).collect()) == 3
 
 
 def _dated_lines(spark, items):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from veil.functions.numeric import fixed_width_label
 from veil.functions.text import person_key
 from veil.operators import lattice, linkage, noise, partition, profile, statistics
+from veil.sources.checkpoints import removing_checkpoints
 from veil.sources.files import write_parquet
 from veil.sources.tables import read_table
 
@@ -57,6 +58,7 @@ def members_generalize_to_k(spark: SparkSession, folder: str) -> DataFrame:
     return lattice.generalized(_members(spark, folder), _member_levels(), ["sex"], K, chosen)
 
 
+@removing_checkpoints()
 def write_members_generalized(spark: SparkSession, folder: str, output: str) -> lattice.Generalization | None:
     """Write the release and return the chosen levels and the number of withheld members."""
     chosen = members_generalization(spark, folder)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from veil.operators import generalize, prepare, privacy, pseudonymize, randomize, statistics, suppress
 from veil.plans.generalization import AGE_GROUPS
 from veil.plans.pipeline import release_pipeline
-from veil.sources.checkpoints import materialize
+from veil.sources.checkpoints import materialize, removing_checkpoints
 from veil.sources.files import write_parquet
 from veil.sources.tables import read_table
 
@@ -53,6 +53,7 @@ def diagnoses_release(spark: SparkSession, folder: str, seed=RELEASE_SEED) -> Da
     return release_pipeline(df, steps, checkpoint_after=[len(steps) - 1])
 
 
+@removing_checkpoints()
 def write_diagnoses_release(spark: SparkSession, folder: str, output: str, seed=RELEASE_SEED) -> None:
     write_parquet(diagnoses_release(spark, folder, seed), output)
 
@@ -88,6 +89,7 @@ FROM k LEFT JOIN l ON k.sex IS NOT DISTINCT FROM l.sex AND k.age IS NOT DISTINCT
 """
 
 
+@removing_checkpoints()
 def write_members_release(spark: SparkSession, folder: str, output: str) -> None:
     """Write the members that pass both models."""
     verdict = members_release_verdict(spark, folder)
@@ -119,6 +121,7 @@ FROM members
 """
 
 
+@removing_checkpoints()
 def write_members_release_chain(spark: SparkSession, folder: str, output: str) -> None:
     write_parquet(members_release_chain(spark, folder), output)
 
@@ -145,6 +148,7 @@ FROM b
 """
 
 
+@removing_checkpoints()
 def write_patients_release(spark: SparkSession, folder: str, output: str) -> None:
     """Write the patients whose class reaches k."""
     out = patients_release(spark, folder)
@@ -228,6 +232,7 @@ FROM k LEFT JOIN l ON k.age IS NOT DISTINCT FROM l.age AND k.sex IS NOT DISTINCT
 """
 
 
+@removing_checkpoints()
 def write_subscriber_privacy_check(spark: SparkSession, folder: str, output: str) -> None:
     """Passing rows (all input columns) to ``output/passing``, failing rows with the model to ``output/failing``."""
     df = read_table(spark, folder, "subscribers")

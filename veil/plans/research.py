@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from veil.functions.text import person_key
 from veil.operators import surrogates
 from veil.sources.checkpoints import checkpoint_dir
+from veil.sources.checkpoints import removing_checkpoints
 from veil.sources.files import write_parquet
 from veil.sources.tables import read_table
 
@@ -40,5 +41,6 @@ def diagnoses_research_extract(spark: SparkSession, folder: str, register: str |
     )
 
 
+@removing_checkpoints()
 def write_research_extract(spark: SparkSession, folder: str, output: str, register: str) -> None:
     write_parquet(diagnoses_research_extract(spark, folder, register), output)

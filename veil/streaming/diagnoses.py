@@ -99,13 +99,16 @@ def with_k_verdict(counts: DataFrame, k: int) -> DataFrame:
 
 
 def read_published(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete version of a published table."""
+    """The complete version of a published table that was finished last.
+
+    Batch numbers don't decide: they start again at 0 with a new stream checkpoint.
+    """
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*/_SUCCESS")
     done = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    versions = [status.getPath().getParent().toString() for status in done or []]
+    versions = [(status.getModificationTime(), status.getPath().getParent().toString()) for status in done or []]
     if not versions:
         raise ValueError(f"nothing has been published at {table!r} yet")
-    return spark.read.parquet(max(versions, key=lambda v: v.rpartition("=")[2]))
+    return spark.read.parquet(max(versions)[1])
 
 
 def _start_publishing(
