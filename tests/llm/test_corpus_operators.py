@@ -241,6 +241,19 @@ def test_toxicity_tells_unseen_documents_apart(spark):
     assert [r.score for r in empty] == [0, 0]
 
 
+def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "FIRST_COURSE", 1000)
+    monkeypatch.setattr(toxicity, "SECOND_COURSE", 1000)
+    monkeypatch.setattr(toxicity, "SHARE_DOCUMENTS", 2000)
+    # each word with a number stands in three documents of one label
+    texts = [f"{'nasty' if k % 2 else 'kind'} word{k % 2}x{k // 6} here" for k in range(5400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    network = toxicity.train_on(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic"))
+    assert len(network.known) == 1800 + 3
+    scored = toxicity.toxicity(docs, network)
+    assert scored.where("(score >= 0.5) = (doc_id % 2 = 1)").count() == 5400
+
+
 def test_hosts_agree_on_the_main_container(spark):
     body = "".join(f"<p>Sentence {k} &amp; more<br>text" for k in range(9))
     page = '<body><header>Top</header><nav><li>Menu</nav><div class="story-{k}"><h1>Title</h1>{body}<div class="comments">No!</div></div><div class="links"><p>{rest}</p></div><script>x("</p>")</script>'
