@@ -12,8 +12,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from veil.llm import decontamination, html_text, ngram_join, packing, personal_data, secret_scan, substring_dedup, token_files, toxicity, vector_dedup
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -254,6 +256,24 @@ def test_toxicity_learns_from_every_labelled_document(spark, monkeypatch):
     assert scored.where("(score >= 0.5) = (doc_id % 2 = 1)").count() == 5400
 
 
+def test_toxic_texts_are_dropped_whichever_documents_have_labels(spark, scratch):
+    # toxic documents all lie in the fifth that scoring on held-out labels leaves out
+    ids = [k for k in range(900) if zlib.crc32(str(k).encode()) % 5 == 0]
+    rows = [(k, f"{'nasty' if k in ids else 'kind'} word{k % 7} here") for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.selectExpr("doc_id", "cast(text like 'nasty%' as int) toxic").write.parquet(f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(scratch))
+    assert {r.doc_id for r in kept.collect()} == set(range(900)) - set(ids)
+
+
+def test_toxicity_trains_on_every_word():
+    text = " ".join(f"word{k}" for k in range(1000))
+    (block,) = toxicity.Block.read([pa.RecordBatch.from_pydict({"text": [text], "label": [1.0]})])
+    trainer = toxicity.Trainer(toxicity.Network.fresh(block.words.word), 0.01)
+    trainer.fit(block, block.covering(4), 4)
+    assert (trainer.changes["words"][:-1] > 0).all()
+
+
 def test_hosts_agree_on_the_main_container(spark):
     body = "".join(f"<p>Sentence {k} &amp; more<br>text" for k in range(9))
     page = '<body><header>Top</header><nav><li>Menu</nav><div class="story-{k}"><h1>Title</h1>{body}<div class="comments">No!</div></div><div class="links"><p>{rest}</p></div><script>x("</p>")</script>'
