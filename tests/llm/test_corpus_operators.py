@@ -274,6 +274,15 @@ def test_toxicity_trains_on_every_word():
     assert (trainer.changes["words"][:-1] > 0).all()
 
 
+def test_few_texts_without_a_label_meet_the_labels(spark):
+    texts = spark.range(20_000).selectExpr("id", "concat('text ', id) text")
+    marked = spark.createDataFrame([(k, 1.0) for k in range(0, 20_000, 100)], "id int, label double")
+    near = toxicity._maybe_labelled(texts, marked.selectExpr("cast(id as long) id", "label"))
+    assert 200 <= near.count() < 250
+    found = toxicity._labelled(texts, marked, 3)
+    assert {(r.id, r.text, r.label) for r in found.collect()} == {(k, f"text {k}", 1.0) for k in range(0, 20_000, 100)}
+
+
 def test_hosts_agree_on_the_main_container(spark):
     body = "".join(f"<p>Sentence {k} &amp; more<br>text" for k in range(9))
     page = '<body><header>Top</header><nav><li>Menu</nav><div class="story-{k}"><h1>Title</h1>{body}<div class="comments">No!</div></div><div class="links"><p>{rest}</p></div><script>x("</p>")</script>'
