@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -17,6 +18,7 @@ import pytest
 
 import corpus_pipeline
 from veil.llm import decontamination, html_text, ngram_join, packing, personal_data, secret_scan, substring_dedup, token_files, toxicity, vector_dedup
+from veil.llm.words import LETTERS_AND_DIGITS, words_of
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR holds no byte_bpe_50k.json")
@@ -274,6 +276,23 @@ def test_toxicity_trains_on_every_word():
     assert (trainer.changes["words"][:-1] > 0).all()
 
 
+def test_word_vectors_of_many_words_take_little_memory():
+    draw = random.Random(8)
+    text = " ".join("".join(draw.choices("abcdefghij", k=12)) for _ in range(40_000)).encode()
+    words = words_of(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]), LETTERS_AND_DIGITS)
+    vocabulary, _ = toxicity.Vocabulary.of(words)
+    network = toxicity.Network.fresh(vocabulary.word[:100])
+    network.values["runs"][:] = np.random.default_rng(4).standard_normal(network.values["runs"].shape)
+    tracemalloc.start()
+    try:
+        vectors = network.inputs(vocabulary)
+        assert tracemalloc.get_traced_memory()[1] < 6 * vectors.nbytes
+    finally:
+        tracemalloc.stop()
+    for k in (0, 4095, 4096, len(vectors) - 1):
+        assert np.array_equal(vectors[k], network.inputs(vocabulary.some(np.array([k])))[0])
+
+
 def test_few_texts_without_a_label_meet_the_labels(spark):
     texts = spark.range(20_000).selectExpr("id", "concat('text ', id) text")
     marked = spark.createDataFrame([(k, 1.0) for k in range(0, 20_000, 100)], "id int, label double")
