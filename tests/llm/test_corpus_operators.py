@@ -101,11 +101,39 @@ def test_texts_encoded_in_pieces_have_the_ids_of_whole_texts():
     draw, tokenizer, encoder = random.Random(21), Tokenizer.from_file(TOKENIZER), TextEncoder(TOKENIZER)
     parts = [" ", " ", " ", "  ", "\n", "\t ", " \u00a0", "\u3000 ", "a", "the", "'s", "12", "é", "\u0120", "화상", "<|endoftext|>", ".", "--", "\x00"]
     texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(30))) for _ in range(4000)]
-    for _ in range(3):  # with words new, met once and remembered
+    for _ in range(3):  # nothing depends on earlier calls
         got = [np.frombuffer(ids, dtype="<u4").tolist() for ids in encoder.encode([None, *texts])]
         assert got == [[], *[tokenizer.encode(text, add_special_tokens=False).ids for text in texts]]
 
 
+@needs_tokenizer
+def test_a_word_is_encoded_once_whatever_stands_behind_it():
+    from veil.llm.tokens import TextEncoder
+
+    encoder, handed = TextEncoder(TOKENIZER), []
+    encode = encoder._model_ids
+    encoder._model_ids = lambda pieces: handed.extend(pieces.to_pylist()) or encode(pieces)
+    texts = [f"one harbour{sign} harbour{other}" for sign in ".,;:!?" for other in ".,;:!?"]
+    assert len(list(encoder.encode(texts))) == 36
+    assert sorted(handed) == sorted(["one", " harbour", *".,;:!?"])
+
+
+@needs_tokenizer
+def test_the_encoder_keeps_no_memory_of_texts():
+    from veil.llm.tokens import TextEncoder
+
+    encoder, draw = TextEncoder(TOKENIZER), random.Random(6)
+    texts = [" ".join("".join(draw.choices("abcdefghij", k=12)) for _ in range(100)) for _ in range(300)]
+    list(encoder.encode(texts[:1]))
+    tracemalloc.start()
+    try:
+        for _ in range(2):
+            assert sum(map(len, encoder.encode(texts)))
+        assert tracemalloc.get_traced_memory()[0] < 500_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_best_fit_takes_the_tightest_open_sequence():
     draw = np.random.default_rng(2)
     lengths = np.sort(draw.integers(1, 101, 3000))[::-1]
