@@ -1,8 +1,11 @@
 """Seeded shuffles keep multisets and repeat under a seed; constant perturbation."""
 
+import re
 from collections import Counter
 
-from veil.operators import randomize
+from pyspark.sql import functions as F
+
+from veil.operators import marks, prepare, randomize
 
 
 def rows(spark, n=500):
@@ -85,3 +88,34 @@ def test_permute_with_repeated_keys_spreads_copies(spark):
     assert Counter(r["k"] for r in out.collect()) == Counter(k for k, _ in data)
     again = randomize.permute_column(df.repartition(5), "v", "k", seed=2, unique_key=False)
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, out.collect()))
+
+
+def repeated_keys(spark):
+    """Null keys, copies alike in all or some columns, and keys that stand alone."""
+    data = [(None if i % 7 == 0 else i % 40 if i % 3 else i, f"note {i % 2}" if i % 5 else None, float(i % 11)) for i in range(400)]
+    return spark.createDataFrame(data, "k long, note string, v double")
+
+
+def test_permute_with_repeated_keys_follows_the_number_of_each_copy(spark):
+    df = repeated_keys(spark)
+    numbered = prepare.group_row_number(df, "k", [F.col(c).asc() for c in df.columns], output="copy")
+    want = randomize.permute_column(numbered, "v", ["k", "copy"], seed=4).drop("copy")
+    got = randomize.permute_column(df, "v", "k", seed=4, unique_key=False)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+    assert randomize.permute_column(df.limit(0), "v", "k", seed=4, unique_key=False).count() == 0
+
+
+def test_permute_with_repeated_keys_moves_whole_rows_once(spark):
+    out = randomize.permute_column(repeated_keys(spark), "v", "k", seed=4, unique_key=False)
+    plan = out._sc._jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert len(moved) > 2 and sum("note#" in columns for columns in moved) == 1
+
+
+def test_marks_find_every_key_and_few_others(spark):
+    df = spark.range(2000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), F.lit("x").alias("marked"))
+    out = marks.with_mark(df, "k", df.where("k is null or k % 4 = 0").select("k"), output="found")
+    found = {r["k"] for r in out.where("found").collect()}
+    assert out.count() == 2000 and out.columns == ["k", "marked", "found"]
+    assert {None, *range(4, 2000, 4)} <= found and len(found) < 510
+    assert marks.with_mark(df, "k", df.limit(0).select("k"), output="found").where("found").count() == 0

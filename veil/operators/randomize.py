Move whole diagnosis lines once when release_diagnoses shuffles a column

Symptom: release_diagnoses shuffled 647 MB and read 681 MB back for a table of 0.05 GB.
Evidence: Numbering the copies of a line id, placing the rows and handing out the new values each moved every row with all its columns.
Fix: Only keys and values take part in the shuffle now. Whole rows are sorted only where a line id may occur more than once, which a fixed number of bits tells, and each row then moves once to meet its new value.
Effect: at 1 GB of input CPU 1032 -> 774 s, shuffle 6.63 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3864 -> 2853 s, shuffle 39.99 -> 13.92 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 3.11 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 980 -> 858 s, shuffle 6.62 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -24,8 +24,10 @@ from veil.functions.columns import (
     replace_column,
     require_columns,
 )
+from veil.operators.marks import with_mark
 from veil.operators.prepare import group_row_number
 from veil.operators.ranking import with_hash_position
+from veil.sources.checkpoints import materialize
 
 
 def perturb_constant(df: DataFrame, column: str, operation: str, value, output: str | None = None) -> DataFrame:
@@ -50,6 +52,15 @@ def _draw(seed, purpose: str, column: str, key: list[str]):
     return F.xxhash64(_seed(seed), F.lit(purpose), F.lit(column), *[col(k) for k in key])
 
 
+def _with_copy_number(rows: DataFrame, key: list[str], order: list[Column], output: str) -> DataFrame:
+    """Number the rows of each key in ``order``; rows whose key stands alone get 1 without being sorted or moved."""
+    count, several = fresh_names(rows, ["count", "several"])
+    counts = rows.groupBy(*[col(k) for k in key]).agg(F.count(F.lit(1)).alias(count))
+    marked = with_mark(rows, key, materialize(counts.where(F.col(count) > 1)), output=several)
+    alone = marked.where(~F.col(several)).withColumn(output, F.lit(1))
+    return alone.unionByName(group_row_number(marked.where(several), key, order, output=output))
+
+
 def permute_column(
     df: DataFrame,
     column: str,
@@ -67,7 +78,9 @@ def permute_column(
     are unique. With ``unique_key=False`` the copies of each key are numbered
     first (skew-safe, see :func:`veil.operators.prepare.group_row_number`) and the
     number joins the key, so even a key repeated across a third of the table is
-    spread over all buckets. Row count,
+    spread over all buckets. The rows are then written once, when the plan is
+    built; only their keys and values are shuffled, and each row moves once, to
+    meet its new value. Row count,
     type and the multiset of values, NULLs included, are kept per group. Output
     row order is not promised.
     """
@@ -77,13 +90,17 @@ def permute_column(
     if column in key or column in group:
         raise ValueError("the shuffled column cannot be part of the key or group")
     if not unique_key:
-        (copy,) = fresh_names(df, ["copy"])
+        row, row2, copy, val = fresh_names(df, ["row", "row2", "copy", "val"])
         # Copies are numbered in the order of all their values, so only fully
         # identical rows tie, and those are interchangeable.
         orderable = [f.name for f in df.schema.fields if not isinstance(f.dataType, MapType)]
-        numbered = group_row_number(df, key, [col(c).asc() for c in orderable], output=copy)
-        shuffled = permute_column(numbered, column, [*key, copy], seed, group, unique_key=True)
-        return shuffled.select(*[col(c) for c in df.columns])
+        rows = materialize(df.withColumn(row, F.monotonically_increasing_id()))
+        numbered = _with_copy_number(rows, key, [col(c).asc() for c in orderable], copy)
+        narrow = materialize(numbered.select(*[col(c) for c in dict.fromkeys([row, *group, *key, copy, column])]))
+        shuffled = permute_column(narrow, column, [*key, copy], seed, group, unique_key=True)
+        values = shuffled.select(F.col(row).alias(row2), col(column).alias(val))
+        joined = rows.join(values, F.col(row) == F.col(row2), "inner")
+        return joined.select(*[F.col(val).alias(c) if c == column else col(c) for c in df.columns])
     hr, hv, pos, val, pos2 = fresh_names(df, ["hr", "hv", "pos", "val", "pos2"])
     gk = fresh_names(list(df.columns) + [hr, hv, pos, val, pos2], [f"g{i}" for i in range(len(group))])
     kk = fresh_names(list(df.columns) + [hr, hv, pos, val, pos2] + gk, [f"k{i}" for i in range(len(key))])

@@ -48,9 +48,8 @@ def diagnoses_release_steps(seed=RELEASE_SEED) -> list:
 def diagnoses_release(spark: SparkSession, folder: str, seed=RELEASE_SEED) -> DataFrame:
     """The diagnosis table after the nine-step chain, every line kept, columns in place."""
     df = read_table(spark, folder, "diagnoses")
-    steps = diagnoses_release_steps(seed)
-    # The final shuffle reads its input several times; the first eight steps run once.
-    return release_pipeline(df, steps, checkpoint_after=[len(steps) - 1])
+    # The final shuffle writes its input before it reads it several times, so the first eight steps run once.
+    return release_pipeline(df, diagnoses_release_steps(seed))
 
 
 @removing_checkpoints()
