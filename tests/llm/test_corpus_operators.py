@@ -221,6 +221,31 @@ def test_linked_vectors_equal_all_pairs(spark, block):
     assert rows_of(found) == want
 
 
+def test_buckets_of_a_task_share_their_rotations(monkeypatch):
+    made, rotation = Counter(), vector_dedup._rotation
+    monkeypatch.setattr(vector_dedup, "_rotation", lambda size, seed: made.update([(size, seed)]) or rotation(size, seed))
+    vectors = np.random.default_rng(2).standard_normal((30, 16))
+    vectors[15:] = vectors[:15] + 1e-3
+    buckets, tables = vector_dedup._buckets(vectors, 4, 3), 3
+    made.clear()
+    compare, links = vector_dedup._compare(0.95, 4, tables), Counter()
+    for number in range(tables):
+        found = compare(
+            tuple(map(pa.scalar, (-1, 0, 0))),
+            pa.table({
+                "key": [b"%02d" % k for k in range(30)],
+                "raw": [x.tobytes() for x in vectors],
+                "copies": [1] * 30,
+                "bucket": buckets[:, number],
+                "block": [0] * 30,
+            }),
+        )
+        links.update(dict(zip(found["key"].to_pylist(), found["links"].to_pylist())))
+    # each vector has one near copy, which counts in the first table where they share a bucket
+    assert links == {b"%02d" % k: int((buckets[k] == buckets[(k + 15) % 30]).any()) for k in range(30)}
+    assert made and set(made.values()) == {1}
+
+
 STRICT = (
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

Compare small buckets of embeddings together in op5_embedding_near_dedup

Symptom: op5_embedding_near_dedup took 3243 CPU seconds a GB, 2615 task seconds a GB of them in Python, nearly all while comparing vectors.
Evidence: A profile of that step showed two fifths of the time in making the same random rotations anew for every bucket, and most of the rest in steps for each vector of buckets that hold about 50.
Fix: A task makes the rotations once. Small buckets are read and prepared several at a time, never more vectors than a block, and pairs that the binary codes leave open are computed many at once, in pieces of a fixed size.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 310 -> 230 s, shuffle 0.60 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 3056 -> 960 s, shuffle 10.12 -> 10.33 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 330 -> 270 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -59,6 +59,12 @@ class LocalLinks:
             if len(labels) > 1:
                 self.label[np.isin(self.label, labels)] = labels[0]
 
+    def add_pairs(self, rows: np.ndarray, others: np.ndarray) -> None:
+        """Link pairs of rows, in the order of the first, none of which were linked before."""
+        for some in np.split(np.arange(len(rows)), np.flatnonzero(rows[1:] != rows[:-1]) + 1):
+            if len(some):
+                self.add(rows[some[0]], others[some])
+
     def table(self, keys: pa.Array) -> pa.Table:
         """`key`, its `links`, and as `hub` the least key of its component in this task."""
         order = np.array(sorted(range(len(keys)), key=keys.to_pylist().__getitem__))

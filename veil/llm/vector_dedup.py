@@ -32,8 +32,12 @@ from veil.sources.checkpoints import materialize
 
 #: Vectors that one block of a bucket holds; a task compares two blocks.
 BLOCK_VECTORS = 4000
+#: Most buckets whose vectors are read and prepared together, which costs little more than for one.
+BATCH_BUCKETS = 16
 #: Mean number of vectors in a bucket that the number of hash bits aims at.
 BUCKET_VECTORS = 64
+#: Estimates made at once, and components of vectors multiplied at once; they bound the memory that a large bucket takes.
+ESTIMATES, COMPONENTS = 1 << 18, 1 << 18
 #: Standard errors added to an estimate before a pair is ruled out.
 CONFIDENCE = 5.0
 
@@ -49,12 +53,21 @@ def _rotation(size: int, seed: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0]
 
 
+def _directions(size: int, count: int) -> np.ndarray:
+    """The directions, one to a column, whose signs make the hash bits of vectors of this size."""
+    return np.concatenate([_rotation(size, 100 + k) for k in range(-(-count // size))], axis=1)[:, :count]
+
+
+def _codes(units: np.ndarray, directions: np.ndarray, bits: int) -> np.ndarray:
+    """The hash bits of each vector as one number for each table that the directions make."""
+    signs = (units @ directions > 0).reshape(len(units), -1, bits)
+    return signs @ (1 << np.arange(bits, dtype=np.int64))
+
+
 def _buckets(units: np.ndarray, bits: int, tables: int) -> np.ndarray:
     """The bucket of each vector in each table."""
     size = units.shape[1]
-    turns = [_rotation(size, 100 + k) for k in range(-(-bits * tables // size))]
-    signs = np.concatenate([units @ t for t in turns], axis=1)[:, : bits * tables] > 0
-    codes = signs.reshape(len(units), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
+    codes = _codes(units, _directions(size, bits * tables), bits)
     return (codes * tables + np.arange(tables)) * 8192 + size % 8192
 
 
@@ -82,32 +95,46 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _compare(similarity: float, bits: int, tables: int):
+    turns: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def turns_for(size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash directions and the rotation for codes; a task makes them once for all buckets of vectors of a size."""
+        if size not in turns:
+            turns.clear()
+            turns[size] = _directions(size, bits * tables), _rotation(size, 7)
+        return turns[size]
+
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        bucket, low, high = (k.as_py() for k in key)
-        number = bucket // 8192 % tables
-        block = table["block"].to_numpy()
-        table, block = table.take(pa.array(order := np.argsort(block, kind="stable"))), block[order]
-        units = _units(table["raw"].to_pylist())
+        _, low, high = (k.as_py() for k in key)
+        table = table.sort_by([("bucket", "ascending"), ("block", "ascending")])
+        bucket, units = table["bucket"].to_numpy(), _units(table["raw"].to_pylist())
         n, size = units.shape
-        places = _buckets(units, bits, tables)[:, :number]
-        turned = units @ _rotation(size, 7)
+        directions, rotation = turns_for(size)
+        earlier = _codes(units, directions[:, : bits * (bucket[0] // 8192 % tables)], bits)
+        turned = units @ rotation
         codes = np.where(turned > 0, 1.0, -1.0).astype(np.float32) / np.float32(math.sqrt(size))
         factor = np.einsum("ij,ij->i", codes, turned)
         error = CONFIDENCE * np.sqrt(np.maximum(1 - factor**2, 0) / max(size - 1, 1)) / factor
         least = ((similarity - error) * factor - 1e-5).astype(np.float32)
         turned = turned.astype(np.float32)
         links = LocalLinks(table["copies"].to_numpy())
-        # with two blocks, only vectors of the first are compared, and only with those of the second
-        split = int(np.count_nonzero(block == low)) if low != high else 0
-        compared = n if low == high else split
-        for at in range(0, compared, 256):
-            rows = slice(at, min(at + 256, compared))
-            maybe = turned[rows] @ codes.T >= least
-            for k, others in enumerate(maybe, at):
-                to = np.flatnonzero(others[max(k + 1, split) :]) + max(k + 1, split)
-                to = to[units[to] @ units[k] >= similarity]
-                # a pair counts in the first table where it meets
-                links.add(k, to[~(places[to] == places[k]).any(axis=1)])
+        # with two blocks, which are of one bucket, only vectors of the first are compared, and only with those of the second
+        split = int(np.count_nonzero(table["block"].to_numpy() == low)) if low != high else 0
+        ends = [*np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, n]
+        for start, end in zip([0, *ends], ends):
+            rows, compared = max(1, ESTIMATES // (end - start)), split or end
+            for at in range(start, compared, rows):
+                after = max(at, split)
+                one, other = np.nonzero(turned[at : min(at + rows, compared)] @ codes[after:end].T >= least[after:end])
+                one, other = one + at, other + after
+                one, other = one[other > one], other[other > one]
+                for k in range(0, len(one), pairs := max(1, COMPONENTS // size)):
+                    a, b = one[k : k + pairs], other[k : k + pairs]
+                    near = np.einsum("ij,ij->i", units[a], units[b]) >= similarity
+                    a, b = a[near], b[near]
+                    # a pair counts in the first table where it meets
+                    first = ~(earlier[a] == earlier[b]).any(axis=1)
+                    links.add_pairs(a[first], b[first])
         return links.table(table["key"].combine_chunks())
 
     return compare
@@ -142,13 +169,17 @@ def linked_vectors(
     placed = distinct.select("key", "raw").mapInArrow(place, "key binary, buckets array<long>")
     placed = materialize(placed.select("key", F.explode("buckets").alias("bucket")))
     sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    sizes = sizes.select("bucket", F.ceil(F.col("n") / block_vectors).cast("int").alias("blocks"))
+    # small buckets of a table are compared several at a time, together no more vectors than a block
+    step = 8192 * tables
+    together = -1 - (F.expr(f"bucket div {step * BATCH_BUCKETS}") * step + F.col("bucket") % step)
+    batch = F.when(F.col("n") <= block_vectors // BATCH_BUCKETS, together).otherwise(F.col("bucket"))
+    sizes = sizes.select("bucket", batch.alias("batch"), F.ceil(F.col("n") / block_vectors).cast("int").alias("blocks"))
     members = placed.join(sizes, "bucket").join(distinct.drop("least_id"), "key")
     members = members.withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     compared = materialize(
-        members.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key", "raw", "copies", "block")
-        .groupBy("bucket", "low", "high")
+        members.select("batch", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key", "raw", "copies", "bucket", "block")
+        .groupBy("batch", "low", "high")
         .applyInArrow(_compare(similarity, bits, tables), "key binary, links long, hub binary")
         .where("links > 0")
     )
